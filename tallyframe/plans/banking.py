@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.scalar import money, one_per_key, round_half_up, utc_date, utc_hour
 from tallyframe.operators.ordering import SortKey, global_rank
 from tallyframe.sources.tables import Tables
+from tallyframe.sources.versioned import job_tables, require_unique
 
 DEFAULT_DAY = dt.date(2024, 6, 11)
 DEFAULT_AS_OF = dt.datetime(2024, 6, 11, 18, 0, 0)
@@ -684,6 +685,21 @@ FROM tx GROUP BY 1
 """
 
 
+def refresh_salary_batch_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Recompute the stored monthly salary summary whole and publish it.
+
+    Readers see the previous version until the new one is committed.
+    """
+    summary = salary_batch_summary(Tables(spark, tables_dir).transactions)
+    store = job_tables(spark, "salary_batch_summary", root)
+    store.publish({"salary_batch_summary": summary})
+    return store.read("salary_batch_summary")
+
+
+def run_salary_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh_salary_batch_summary(spark, tables_dir)
+
+
 def currency_flow_matrix(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Monthly completed transfers between account currencies: count and KZT volume.
 

@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.session import workspace_root
+
 
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -87,3 +89,16 @@ class VersionedTables:
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
+
+
+def job_tables(spark: SparkSession, job: str, root: str | None = None) -> VersionedTables:
+    """The versioned tables a job writes, under ``root`` or the session workspace."""
+    base = root.rstrip("/") if root else workspace_root(spark)
+    return VersionedTables(spark, f"{base}/{job}")
+
+
+def require_unique(df: DataFrame, keys: list[str], what: str) -> None:
+    """Refuse to publish a table whose key repeats (a partial aggregate, no collect)."""
+    clash = df.groupBy(*keys).count().filter(F.col("count") > 1)
+    if not clash.isEmpty():
+        raise ValueError(f"{what}: key {keys} is not unique")
