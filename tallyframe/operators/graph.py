@@ -22,12 +22,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import checkpoint_root
+from tallyframe.session import reliable_checkpoint
 
 
 def _stable(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def chain_to_root(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent") -> DataFrame:

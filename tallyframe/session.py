@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -91,3 +91,13 @@ def workspace_root(spark: SparkSession) -> str:
 def fresh_name(prefix: str) -> str:
     """A unique folder name for one run of a job."""
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed
+    it, unlike a local one.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
