@@ -1,0 +1,59 @@
+"""Ordered fold per key, for decisions that depend on earlier accepted rows.
+
+Settlement accepts a request only if the balance and daily limit left by the
+requests accepted before it allow it; a rejected request consumes nothing.
+That is not a running sum (with a limit of 100, requests of 60, 70 and 30
+accept the first and the third), so it cannot be a window function.
+
+The rows are hash-partitioned by the key and sorted within each partition by
+(key, order); ``mapInPandas`` then streams each partition's Arrow batches in
+that order and carries one key's state across batch boundaries, resetting it
+when the key changes.  Memory holds one Arrow batch and one key's state, never
+a whole group, so a key with many rows streams through its task instead of
+being collected.  Rows of one key are processed by one task because each
+decision depends on the previous one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+def ordered_fold(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    start: Callable[[Any], Any],
+    step: Callable[[Any, Any], tuple[Any, dict]],
+    schema: StructType,
+) -> DataFrame:
+    """Fold rows of each key in ``order``.
+
+    ``start(row)`` builds the state for a new key from its first row;
+    ``step(state, row)`` returns the new state and one output record (a dict
+    with the fields of ``schema``).  Rows are namedtuples of ``df``'s columns.
+    """
+    names = [f.name for f in schema.fields]
+    arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    key_index = [df.columns.index(k) for k in keys]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = object()
+        state = None
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False, name="Row"):
+                key = tuple(row[i] for i in key_index)
+                if key != current:
+                    current = key
+                    state = start(row)
+                state, record = step(state, row)
+                out.append(record)
+            yield pd.DataFrame(out, columns=names)
+
+    return arranged.mapInPandas(run, schema)
