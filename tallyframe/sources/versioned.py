@@ -40,6 +40,7 @@ class VersionedTables:
         tables: dict[str, DataFrame],
         partition_by: dict[str, list[str]] | None = None,
         sort_within: dict[str, list[str]] | None = None,
+        options: dict[str, dict[str, str]] | None = None,
     ) -> str:
         """Write all ``tables`` as new versions, then commit them together."""
         version = _new_version()
@@ -52,6 +53,8 @@ class VersionedTables:
             if order:
                 out = out.sortWithinPartitions(*order)
             writer = out.write.mode("errorifexists")
+            for key, value in (options or {}).get(name, {}).items():
+                writer = writer.option(key, value)
             if keys:
                 writer = writer.partitionBy(*keys)
             writer.parquet(path)
