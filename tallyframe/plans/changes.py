@@ -330,7 +330,8 @@ def view_check_option_writes(
     hidden = targets.filter(F.col("_shown").isNull())
 
     defaults = {k: F.lit(v) for k, v in EMPLOYEE_DEFAULTS.items()}
-    shaped = with_defaults(inserts, EMPLOYEES.add("write_id", T.LongType()), defaults)
+    with_write_id = T.StructType([*EMPLOYEES.fields, T.StructField("write_id", T.LongType(), True)])
+    shaped = with_defaults(inserts, with_write_id, defaults)
     ins_ok, ins_bad = split_by_predicate(shaped, view_pred)
     ins_dup = ins_ok.join(employees.select("emp_id"), "emp_id", "left_semi")
     ins_ok = ins_ok.join(employees.select("emp_id"), "emp_id", "left_anti")

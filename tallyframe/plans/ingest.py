@@ -73,7 +73,9 @@ def publish_ingested(
     spark: SparkSession, accepted: DataFrame, rejected: DataFrame, job: str, root: str | None = None
 ) -> DataFrame:
     """Publish accepted rows partitioned by UTC day (NULL day its own partition) with the quarantine."""
-    dated = accepted.withColumn("created_date", utc_date("created_at"))
+    # Range partitioning by day keeps each day's rows in few tasks (few files)
+    # and still splits a day that is too large for one task.
+    dated = clustered_frame(accepted.withColumn("created_date", utc_date("created_at")), ["created_date"], ["transaction_id"])
     store = job_tables(spark, job, root)
     store.publish(
         {"transactions": dated, "quarantine": rejected},
