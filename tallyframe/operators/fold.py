@@ -16,14 +16,24 @@ decision depends on the previous one.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+def _ship_by_value(*functions: Callable) -> None:
+    """Pickle the fold's functions with their code, so workers need not import this package."""
+    for name in {f.__module__ for f in functions} | {__name__}:
+        module = sys.modules.get(name)
+        if module is not None and name != "__main__":
+            cloudpickle.register_pickle_by_value(module)
+
+
 def ordered_fold(
     df: DataFrame,
     keys: list[str],
@@ -38,6 +48,7 @@ def ordered_fold(
     ``step(state, row)`` returns the new state and one output record (a dict
     with the fields of ``schema``).  Rows are namedtuples of ``df``'s columns.
     """
+    _ship_by_value(start, step)
     names = [f.name for f in schema.fields]
     arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     key_index = [df.columns.index(k) for k in keys]
