@@ -21,7 +21,7 @@ ALL_PRIVILEGES = ["SELECT", "INSERT", "UPDATE", "DELETE"]
 
 def _last_action(df: DataFrame, keys: list[str]) -> DataFrame:
     held = df.groupBy(*keys).agg(
-        F.max_by(F.upper(F.trim("action")), F.struct("issued_at", "stmt_id")).alias("_last")
+        F.max_by(F.upper("action"), F.struct("issued_at", "stmt_id")).alias("_last")
     )
     return held.filter(F.col("_last") == "GRANT").drop("_last")
 
@@ -36,7 +36,7 @@ def final_memberships(statements: DataFrame) -> DataFrame:
 
 def direct_privileges(statements: DataFrame) -> DataFrame:
     """(principal, object_name, privilege) granted directly and not revoked; ALL expanded."""
-    priv = F.upper(F.trim("privilege"))
+    priv = F.upper("privilege")
     expanded = statements.filter(F.col("role_name").isNull() & F.col("privilege").isNotNull()).select(
         F.lower("grantee").alias("principal"),
         F.lower("object_name").alias("object_name"),
@@ -75,7 +75,7 @@ _FINAL_SQL = """
 ms AS (
   SELECT member, role FROM (
     SELECT lower(grantee) AS member, lower(role_name) AS role,
-           arg_max(upper(trim(action)), (issued_at, stmt_id)) AS last
+           arg_max(upper(action), (issued_at, stmt_id)) AS last
     FROM grant_statements WHERE role_name IS NOT NULL GROUP BY 1, 2) WHERE last = 'GRANT'),
 walk(member, role, depth) AS (
   SELECT member, role, 1 FROM ms
@@ -92,13 +92,13 @@ EFFECTIVE_PRIVILEGES_SQL = (
     + """,
 ex AS (
   SELECT lower(grantee) AS principal, lower(object_name) AS object_name,
-         unnest(CASE WHEN upper(trim(privilege)) = 'ALL' THEN ['SELECT', 'INSERT', 'UPDATE', 'DELETE']
-                     ELSE [upper(trim(privilege))] END) AS privilege,
+         unnest(CASE WHEN upper(privilege) = 'ALL' THEN ['SELECT', 'INSERT', 'UPDATE', 'DELETE']
+                     ELSE [upper(privilege)] END) AS privilege,
          action, issued_at, stmt_id
   FROM grant_statements WHERE role_name IS NULL AND privilege IS NOT NULL),
 direct AS (
   SELECT principal, object_name, privilege FROM (
-    SELECT principal, object_name, privilege, arg_max(upper(trim(action)), (issued_at, stmt_id)) AS last
+    SELECT principal, object_name, privilege, arg_max(upper(action), (issued_at, stmt_id)) AS last
     FROM ex GROUP BY 1, 2, 3) WHERE last = 'GRANT'),
 allp AS (
   SELECT principal, object_name, privilege, true AS direct FROM direct

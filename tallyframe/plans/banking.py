@@ -749,3 +749,122 @@ def run_currency_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return currency_flow_matrix(t.transactions, t.accounts)
 
 
+
+
+# ---------------------------------------------------------------------------
+# Exposure and activity
+
+
+def currency_exposure(accounts: DataFrame, rates: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per account currency: active accounts, their balance, its KZT value at ``as_of`` and share.
+
+    The per-currency table has one row per currency code, so the share over
+    all currencies is a window over a handful of rows.
+    """
+    per_currency = accounts.filter(F.col("is_active")).groupBy("currency").agg(
+        F.count(F.lit(1)).alias("active_accounts"), F.sum("balance").cast("decimal(28,2)").alias("total_balance")
+    )
+    at_rates = rates_to_kzt_at(rates, as_of).filter(F.col("currency") != "KZT")
+    priced = per_currency.join(F.broadcast(at_rates), "currency", "left").withColumn(
+        "rate_to_kzt",
+        F.when(F.col("currency") == "KZT", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("rate")),
+    )
+    kzt = round_half_up(F.col("total_balance") * F.col("rate_to_kzt"), 2, 28)
+    everything = Window.partitionBy()
+    return priced.select(
+        "currency",
+        "active_accounts",
+        "total_balance",
+        "rate_to_kzt",
+        kzt.alias("balance_kzt"),
+    ).withColumn(
+        "share_pct",
+        F.round(F.col("balance_kzt").cast("double") / F.sum(F.col("balance_kzt").cast("double")).over(everything) * 100, 2),
+    )
+
+
+CURRENCY_EXPOSURE_SQL = """
+WITH r AS (
+  SELECT from_currency AS currency, arg_max(rate, (valid_from, rate_id)) AS rate FROM exchange_rates
+  WHERE to_currency = 'KZT' AND valid_from <= TIMESTAMPTZ '2024-06-11 18:00:00+00'
+    AND (valid_to IS NULL OR TIMESTAMPTZ '2024-06-11 18:00:00+00' <= valid_to) GROUP BY 1),
+c AS (SELECT currency, count(*) AS active_accounts, CAST(sum(balance) AS DECIMAL(28,2)) AS total_balance
+      FROM accounts WHERE is_active GROUP BY 1),
+p AS (SELECT c.*, CAST(CASE WHEN c.currency = 'KZT' THEN 1 ELSE r.rate END AS DECIMAL(18,8)) AS rate_to_kzt
+      FROM c LEFT JOIN r ON c.currency = r.currency),
+k AS (SELECT *, CAST(round(CAST(total_balance AS DECIMAL(38,10)) * rate_to_kzt, 2) AS DECIMAL(28,2)) AS balance_kzt FROM p)
+SELECT currency, active_accounts, total_balance, rate_to_kzt, balance_kzt,
+       round(CAST(balance_kzt AS DOUBLE) / sum(CAST(balance_kzt AS DOUBLE)) OVER () * 100, 2) AS share_pct
+FROM k
+"""
+
+
+def run_currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return currency_exposure(t.accounts, t.exchange_rates)
+
+
+def customer_activity_summary(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per customer: accounts, completed sends and receipts in count and KZT, last completed activity.
+
+    Sends and receipts are aggregated per account first, so a busy account
+    crosses the customer join as one row.
+    """
+    tx = one_per_key(
+        transactions.filter(F.col("status") == "completed").select(
+            "transaction_id", "from_account_id", "to_account_id", "amount_kzt", "created_at"
+        ),
+        "transaction_id",
+    )
+    sent = tx.filter(F.col("from_account_id").isNotNull()).groupBy(F.col("from_account_id").alias("account_id")).agg(
+        F.count(F.lit(1)).alias("_sn"), F.sum("amount_kzt").alias("_sv"), F.max("created_at").alias("_sl")
+    )
+    got = tx.filter(F.col("to_account_id").isNotNull()).groupBy(F.col("to_account_id").alias("account_id")).agg(
+        F.count(F.lit(1)).alias("_rn"), F.sum("amount_kzt").alias("_rv"), F.max("created_at").alias("_rl")
+    )
+    per_account = (
+        accounts.select("account_id", "customer_id", "is_active")
+        .join(sent, "account_id", "left")
+        .join(got, "account_id", "left")
+    )
+    per_customer = per_account.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("account_count"),
+        F.count_if(F.col("is_active")).alias("active_account_count"),
+        F.coalesce(F.sum("_sn"), F.lit(0)).cast("long").alias("sent_count"),
+        F.coalesce(F.sum("_sv"), F.lit(0)).cast("decimal(28,2)").alias("sent_kzt"),
+        F.coalesce(F.sum("_rn"), F.lit(0)).cast("long").alias("received_count"),
+        F.coalesce(F.sum("_rv"), F.lit(0)).cast("decimal(28,2)").alias("received_kzt"),
+        F.greatest(F.max("_sl"), F.max("_rl")).alias("last_activity_at"),
+    )
+    return customers.select("customer_id").join(per_customer, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("account_count", F.lit(0)).cast("long").alias("account_count"),
+        F.coalesce("active_account_count", F.lit(0)).cast("long").alias("active_account_count"),
+        F.coalesce("sent_count", F.lit(0)).cast("long").alias("sent_count"),
+        F.coalesce("sent_kzt", F.lit(0)).cast("decimal(28,2)").alias("sent_kzt"),
+        F.coalesce("received_count", F.lit(0)).cast("long").alias("received_count"),
+        F.coalesce("received_kzt", F.lit(0)).cast("decimal(28,2)").alias("received_kzt"),
+        "last_activity_at",
+    )
+
+
+CUSTOMER_ACTIVITY_SUMMARY_SQL = """
+WITH tx AS (SELECT DISTINCT transaction_id, from_account_id, to_account_id, amount_kzt, created_at
+            FROM transactions WHERE status = 'completed'),
+s AS (SELECT a.customer_id, count(*) AS n, sum(tx.amount_kzt) AS v, max(tx.created_at) AS l
+      FROM tx JOIN accounts a ON tx.from_account_id = a.account_id GROUP BY 1),
+r AS (SELECT a.customer_id, count(*) AS n, sum(tx.amount_kzt) AS v, max(tx.created_at) AS l
+      FROM tx JOIN accounts a ON tx.to_account_id = a.account_id GROUP BY 1),
+ac AS (SELECT customer_id, count(*) AS n, count(*) FILTER (WHERE is_active) AS na FROM accounts GROUP BY 1)
+SELECT c.customer_id, coalesce(ac.n, 0) AS account_count, coalesce(ac.na, 0) AS active_account_count,
+       coalesce(s.n, 0) AS sent_count, CAST(coalesce(s.v, 0) AS DECIMAL(28,2)) AS sent_kzt,
+       coalesce(r.n, 0) AS received_count, CAST(coalesce(r.v, 0) AS DECIMAL(28,2)) AS received_kzt,
+       CASE WHEN s.l IS NULL THEN r.l WHEN r.l IS NULL THEN s.l ELSE greatest(s.l, r.l) END AS last_activity_at
+FROM bank_customers c LEFT JOIN ac ON c.customer_id = ac.customer_id
+LEFT JOIN s ON c.customer_id = s.customer_id LEFT JOIN r ON c.customer_id = r.customer_id
+"""
+
+
+def run_customer_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return customer_activity_summary(t.bank_customers, t.accounts, t.transactions)

@@ -23,6 +23,9 @@ CASES = [
     (B.run_customer_email_lookup, B.CUSTOMER_EMAIL_LOOKUP_SQL),
     (B.run_recent_transactions_by_account, B.RECENT_TRANSACTIONS_BY_ACCOUNT_SQL),
     (B.run_currency_flow_matrix, B.CURRENCY_FLOW_MATRIX_SQL),
+    (B.run_salary_batch_summary, B.SALARY_BATCH_SUMMARY_SQL),
+    (B.run_currency_exposure, B.CURRENCY_EXPOSURE_SQL),
+    (B.run_customer_activity_summary, B.CUSTOMER_ACTIVITY_SUMMARY_SQL),
 ]
 
 
