@@ -74,3 +74,18 @@ def one_per_key(df: DataFrame, *keys: str) -> DataFrame:
 def json_text_of(value: Column) -> Column:
     """JSON text of a variant value (numbers and booleans as written)."""
     return F.to_json(value)
+
+
+def concat_lenient(*parts: Column | str) -> Column:
+    """``concat()`` that skips NULL parts (Spark's ``concat`` returns NULL instead)."""
+    return F.concat_ws("", *[col_of(p) for p in parts])
+
+
+def format_lenient(template: str, *args: Column | str) -> Column:
+    """``%s`` formatting where a NULL argument prints as empty text, not ``null``."""
+    return F.format_string(template, *[F.coalesce(col_of(a).cast("string"), F.lit("")) for a in args])
+
+
+def md5_key64(text: Column | str) -> Column:
+    """Signed 64-bit key from the first 16 hex digits of the MD5 digest of ``text``."""
+    return F.conv(F.substring(F.md5(col_of(text)), 1, 16), 16, -10).cast("long")

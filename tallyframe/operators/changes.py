@@ -96,3 +96,16 @@ def split_by_predicate(rows: DataFrame, pred: Column) -> tuple[DataFrame, DataFr
     """(rows the predicate accepts, rows it rejects); NULL rejects, as a view's CHECK OPTION does."""
     ok = _true(pred)
     return rows.filter(ok), rows.filter(~ok)
+
+
+def assign_keys(existing: DataFrame, rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Fill ``key`` for new rows: the largest existing key plus their position in ``order``.
+
+    Like a SERIAL column, but computed for a whole batch at once with a global
+    index (no single-task window); the same input gives the same keys.
+    """
+    from tallyframe.operators.ordering import SortKey, with_global_index
+
+    top = F.coalesce(existing.agg(F.max(key)).scalar(), F.lit(0))
+    indexed = with_global_index(rows.drop(key) if key in rows.columns else rows, [SortKey(c) for c in order], "_pos")
+    return indexed.withColumn(key, (top + F.col("_pos") + 1).cast("long")).drop("_pos")
