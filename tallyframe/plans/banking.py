@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.scalar import money, one_per_key, round_half_up, utc_date, utc_hour
+from tallyframe.operators.asof import RateTimeline
 from tallyframe.operators.ordering import SortKey, global_rank
 from tallyframe.sources.tables import Tables
 from tallyframe.sources.versioned import job_tables, require_unique
@@ -868,3 +869,161 @@ LEFT JOIN s ON c.customer_id = s.customer_id LEFT JOIN r ON c.customer_id = r.cu
 def run_customer_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return customer_activity_summary(t.bank_customers, t.accounts, t.transactions)
+
+
+# ---------------------------------------------------------------------------
+# Account statement
+
+
+def statement_legs(transactions: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each account side of every distinct completed transaction, in the account's currency.
+
+    A completed transaction is booked at ``completed_at``, or ``created_at``
+    when that is missing; rows with neither are left out.  The payer's leg is
+    a debit of ``amount`` converted from the transaction currency at the rate
+    valid at booking; the payee's leg is a credit of ``amount`` times the
+    stored ``exchange_rate`` (transaction currency to payee currency), or the
+    rate valid at booking when none is stored.  A self-transfer gives both
+    legs.  ``leg_amount`` is NULL when no rate converts the amount.
+
+    Columns: account_id, booked_at, is_credit, leg_amount.
+    """
+    tx = one_per_key(
+        transactions.filter(F.col("status") == "completed").select(
+            "transaction_id",
+            "from_account_id",
+            "to_account_id",
+            "amount",
+            "currency",
+            "exchange_rate",
+            F.coalesce("completed_at", "created_at").alias("booked_at"),
+        ),
+        "transaction_id",
+    ).filter(F.col("booked_at").isNotNull())
+    # One scan and one dedupe; each transaction then fans out into its legs.
+    sides = F.array(
+        F.struct(
+            F.col("from_account_id").alias("account_id"),
+            F.lit(None).cast("decimal(18,8)").alias("stored_rate"),
+            F.lit(False).alias("is_credit"),
+        ),
+        F.struct(
+            F.col("to_account_id").alias("account_id"),
+            F.col("exchange_rate").alias("stored_rate"),
+            F.lit(True).alias("is_credit"),
+        ),
+    )
+    legs = (
+        tx.select("booked_at", "amount", "currency", F.inline(sides))
+        .filter(F.col("account_id").isNotNull())
+    )
+    legs = legs.join(accounts.select("account_id", F.col("currency").alias("account_currency")), "account_id")
+    priced = RateTimeline(rates).attach(
+        legs, F.col("currency"), F.col("account_currency"), F.col("booked_at"), "booking_rate"
+    )
+    rate = F.coalesce(F.col("stored_rate"), F.col("booking_rate"))
+    return priced.select("account_id", "booked_at", "is_credit", money(F.col("amount") * rate).alias("leg_amount"))
+
+
+def account_statement(transactions: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Monthly statement per account, reconciled against the stored balance.
+
+    One row per account and UTC month with booked movements: debits and
+    credits in count and amount, legs that no rate could convert, and the
+    opening and closing balance carried forward from zero before the first
+    movement.  The account's last month also shows the stored balance and
+    its difference from the derived closing balance -- money the completed
+    history does not explain.  An account without movements gets one row with
+    a NULL month, zero movements and the whole stored balance as difference.
+
+    Legs are summed per (account, month) before anything else is shuffled,
+    so a busy account reaches the running window as one row per month; the
+    window partitions by account over that small table.
+    """
+    per_month = (
+        statement_legs(transactions, accounts, rates)
+        .groupBy("account_id", F.trunc(utc_date("booked_at"), "month").alias("month"))
+        .agg(
+            F.count_if(~F.col("is_credit")).alias("debit_count"),
+            F.coalesce(F.sum(F.when(~F.col("is_credit"), F.col("leg_amount"))), F.lit(0)).alias("debits"),
+            F.count_if(F.col("is_credit")).alias("credit_count"),
+            F.coalesce(F.sum(F.when(F.col("is_credit"), F.col("leg_amount"))), F.lit(0)).alias("credits"),
+            F.count_if(F.col("leg_amount").isNull()).alias("unpriced_legs"),
+        )
+    )
+    net = F.col("credits") - F.col("debits")
+    history = Window.partitionBy("account_id").orderBy("month")
+    carried = per_month.select(
+        "*",
+        F.sum(net).over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_closing"),
+        (F.col("month") == F.max("month").over(Window.partitionBy("account_id"))).alias("_last"),
+    )
+    zero = F.lit(0)
+    closing = F.coalesce(F.col("_closing"), zero)
+    shows_balance = F.coalesce(F.col("_last"), F.lit(True))
+    return accounts.select("account_id", "balance").join(carried, "account_id", "left").select(
+        "account_id",
+        "month",
+        F.coalesce(F.col("_closing") - net, zero).cast("decimal(28,2)").alias("opening_balance"),
+        F.coalesce("debit_count", zero).cast("long").alias("debit_count"),
+        F.coalesce("debits", zero).cast("decimal(28,2)").alias("debits"),
+        F.coalesce("credit_count", zero).cast("long").alias("credit_count"),
+        F.coalesce("credits", zero).cast("decimal(28,2)").alias("credits"),
+        F.coalesce("unpriced_legs", zero).cast("long").alias("unpriced_legs"),
+        closing.cast("decimal(28,2)").alias("closing_balance"),
+        F.when(shows_balance, F.col("balance")).alias("stored_balance"),
+        F.when(shows_balance, F.col("balance") - closing).cast("decimal(28,2)").alias("balance_difference"),
+    )
+
+
+ACCOUNT_STATEMENT_SQL = """
+WITH tx AS (
+  SELECT DISTINCT transaction_id, from_account_id, to_account_id, amount, currency, exchange_rate,
+         coalesce(completed_at, created_at) AS booked_at
+  FROM transactions WHERE status = 'completed' AND coalesce(completed_at, created_at) IS NOT NULL),
+legs AS (
+  SELECT transaction_id, from_account_id AS account_id, booked_at, amount, currency,
+         CAST(NULL AS DECIMAL(18,8)) AS stored_rate, false AS is_credit
+  FROM tx WHERE from_account_id IS NOT NULL
+  UNION ALL
+  SELECT transaction_id, to_account_id, booked_at, amount, currency, exchange_rate, true
+  FROM tx WHERE to_account_id IS NOT NULL),
+la AS (SELECT legs.*, a.currency AS account_currency FROM legs JOIN accounts a ON legs.account_id = a.account_id),
+pick AS (
+  SELECT la.transaction_id, la.is_credit, arg_max(r.rate, (r.valid_from, r.rate_id)) AS rate
+  FROM la JOIN exchange_rates r ON r.from_currency = la.currency AND r.to_currency = la.account_currency
+   AND r.valid_from <= la.booked_at AND (r.valid_to IS NULL OR la.booked_at <= r.valid_to)
+  WHERE la.currency <> la.account_currency GROUP BY 1, 2),
+priced AS (
+  SELECT la.account_id, la.booked_at, la.is_credit,
+         CAST(round(CAST(la.amount AS DECIMAL(38,10)) * coalesce(la.stored_rate,
+              CASE WHEN la.currency = la.account_currency THEN 1 ELSE pick.rate END), 2) AS DECIMAL(18,2)) AS leg_amount
+  FROM la LEFT JOIN pick ON la.transaction_id = pick.transaction_id AND la.is_credit = pick.is_credit),
+m AS (
+  SELECT account_id, CAST(date_trunc('month', CAST(booked_at AS DATE)) AS DATE) AS month,
+         count(*) FILTER (WHERE NOT is_credit) AS debit_count,
+         coalesce(sum(leg_amount) FILTER (WHERE NOT is_credit), 0) AS debits,
+         count(*) FILTER (WHERE is_credit) AS credit_count,
+         coalesce(sum(leg_amount) FILTER (WHERE is_credit), 0) AS credits,
+         count(*) FILTER (WHERE leg_amount IS NULL) AS unpriced_legs
+  FROM priced GROUP BY 1, 2),
+s AS (
+  SELECT *, sum(credits - debits) OVER (PARTITION BY account_id ORDER BY month) AS closing,
+         row_number() OVER (PARTITION BY account_id ORDER BY month DESC) = 1 AS is_last
+  FROM m)
+SELECT a.account_id, s.month,
+       CAST(coalesce(s.closing - (s.credits - s.debits), 0) AS DECIMAL(28,2)) AS opening_balance,
+       coalesce(s.debit_count, 0) AS debit_count, CAST(coalesce(s.debits, 0) AS DECIMAL(28,2)) AS debits,
+       coalesce(s.credit_count, 0) AS credit_count, CAST(coalesce(s.credits, 0) AS DECIMAL(28,2)) AS credits,
+       coalesce(s.unpriced_legs, 0) AS unpriced_legs,
+       CAST(coalesce(s.closing, 0) AS DECIMAL(28,2)) AS closing_balance,
+       CASE WHEN s.is_last IS NOT FALSE THEN a.balance END AS stored_balance,
+       CASE WHEN s.is_last IS NOT FALSE THEN CAST(a.balance - coalesce(s.closing, 0) AS DECIMAL(28,2)) END
+         AS balance_difference
+FROM accounts a LEFT JOIN s ON a.account_id = s.account_id
+"""
+
+
+def run_account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return account_statement(t.transactions, t.accounts, t.exchange_rates)
