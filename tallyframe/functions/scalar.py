@@ -60,14 +60,30 @@ def completed_years(as_of: Column, start: Column) -> Column:
     return (F.year(as_of) - F.year(start) - F.when(before, 1).otherwise(0)).cast("int")
 
 
+def _groupable(data_type: T.DataType) -> bool:
+    if isinstance(data_type, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(data_type, T.StructType):
+        return all(_groupable(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, T.ArrayType):
+        return _groupable(data_type.elementType)
+    return True
+
+
 def one_per_key(df: DataFrame, *keys: str) -> DataFrame:
     """Keep one row per key when rows sharing a key are identical copies.
 
-    A hash aggregate with a map-side partial phase: copies are dropped before
-    the shuffle, and the shuffle only carries the columns still needed.
-    Apply filters before calling it; they commute with dropping identical
-    copies and shrink the shuffle.
+    Identical copies make one row per key the same as one row per distinct
+    row, so the dedupe groups on every column: a hash aggregate with a
+    map-side partial phase that drops copies before the shuffle.  Deduping on
+    the key alone would carry the other columns through ``first()``, whose
+    string buffers force a sort-based aggregate on both sides of the shuffle.
+    Frames with columns that cannot be grouped (maps, variants) dedupe on
+    ``keys``.  Apply filters and projections before calling it; they commute
+    with dropping identical copies and shrink the shuffle.
     """
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
     return df.dropDuplicates(list(keys))
 
 

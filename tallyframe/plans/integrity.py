@@ -454,8 +454,9 @@ def transaction_rules() -> tuple[list[Rule], list[Rule]]:
 
 def validate_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every distinct transaction with its first failing rule (or none) and extra copies."""
-    counted = transactions.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_copies"))
-    tx = one_per_key(transactions, "transaction_id").join(counted, "transaction_id")
+    # Copies of an id are identical rows, so the aggregate that drops them
+    # also counts them: one shuffle, no join back.
+    tx = transactions.groupBy(*transactions.columns).agg(F.count(F.lit(1)).alias("_copies"))
     known = accounts.select("account_id").distinct()
     tx = tx.join(
         known.select(F.col("account_id").alias("from_account_id"), F.lit(True).alias("_from_known")),
