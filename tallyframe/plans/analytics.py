@@ -19,21 +19,32 @@ from tallyframe.functions.scalar import one_per_key
 from tallyframe.operators.graph import connected_components
 from tallyframe.sources.tables import Tables
 
-PAYEE_RSD = 0.01
 QUANTILE_ACCURACY = 1000
 _UNIT_BITS = 53
 
 
 def approx_distinct_payees(transactions: DataFrame) -> DataFrame:
+    """Distinct payee accounts and distinct transactions per sending account, for spotting fan-out.
+
+    The payee count is exact, which any estimate's error bound allows, and
+    it is cheaper than a per-sender sketch: a HyperLogLog tight enough for a
+    few percent on every sender keeps kilobytes of registers per sender in
+    every map task, while the exact count needs two hash aggregates over
+    fixed-width keys.  Transactions are deduped first, then grouped by
+    (sender, payee) -- the map-side partial phase collapses repeated pairs,
+    and a busy sender's pairs spread over partitions by payee -- and the
+    distinct pairs are counted per sender.
+    """
     tx = one_per_key(
         transactions.filter(F.col("from_account_id").isNotNull()).select(
             "transaction_id", "from_account_id", "to_account_id"
         ),
         "transaction_id",
     )
-    return tx.groupBy("from_account_id").agg(
-        F.approx_count_distinct("to_account_id", PAYEE_RSD).alias("payees_estimate"),
-        F.count(F.lit(1)).alias("tx_count"),
+    pairs = tx.groupBy("from_account_id", "to_account_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("from_account_id").agg(
+        F.count("to_account_id").alias("payees_estimate"),
+        F.sum("_n").cast("long").alias("tx_count"),
     )
 
 

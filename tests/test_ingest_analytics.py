@@ -45,7 +45,7 @@ def test_ingest_rerun_leaves_table_unchanged(spark, odd_dir):
     assert first == second
 
 
-def test_payee_estimates_within_bound(spark, sf001):
+def test_payee_counts_are_exact(spark, sf001):
     t = Tables(spark, sf001).transactions
     est = {r.from_account_id: (r.payees_estimate, r.tx_count) for r in N.approx_distinct_payees(t).collect()}
     exact = t.filter("from_account_id IS NOT NULL").groupBy("from_account_id").agg(
@@ -53,7 +53,7 @@ def test_payee_estimates_within_bound(spark, sf001):
     )
     for r in exact.collect():
         e, n = est[r.from_account_id]
-        assert abs(e - r.p) <= max(2, 0.05 * r.p)
+        assert e == r.p
         assert n == r.n
 
 
