@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.llm.fingerprints import compare_with_next
 from tallyframe.llm.jaccard_join import jaccard_components
 from tallyframe.sources.tables import Tables
 
@@ -11,3 +12,8 @@ from tallyframe.sources.tables import Tables
 def run_jaccard_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingle sets have a Jaccard similarity of at least 0.75."""
     return jaccard_components(Tables(spark, tables_dir).documents)
+
+
+def run_fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are."""
+    return compare_with_next(Tables(spark, tables_dir).documents)
