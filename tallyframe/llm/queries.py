@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyframe.llm.bpe import decode_column, encode_column, read_definition
 from tallyframe.llm.fingerprints import compare_with_next
 from tallyframe.llm.jaccard_join import jaccard_components
+from tallyframe.llm.packing import pack_documents, write_packed
+from tallyframe.session import fresh_name, workspace_root
 from tallyframe.sources.tables import Tables
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def tokenizer_definition(spark: SparkSession) -> str:
+    """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return read_definition(spark, "file://" + os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
 
 def run_jaccard_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingle sets have a Jaccard similarity of at least 0.75."""
@@ -17,3 +30,21 @@ def run_jaccard_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they are."""
     return compare_with_next(Tables(spark, tables_dir).documents)
+
+
+def run_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    definition = tokenizer_definition(spark)
+    ids = Tables(spark, tables_dir).documents.select("doc_id", encode_column(definition, F.col("text")).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_column(definition, F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def run_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as rows of 2048 token ids, written to the workspace and read back."""
+    packed = pack_documents(Tables(spark, tables_dir).documents, tokenizer_definition(spark), length=2048)
+    return write_packed(packed, f"{workspace_root(spark)}/{fresh_name('packed')}")

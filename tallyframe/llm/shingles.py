@@ -19,8 +19,10 @@ BLOCK = 1 << 15
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_SYMBOLS = np.random.default_rng(20240611).integers(1, 1 << 63, 256, dtype=np.uint64)
-_SYMBOLS[65:91] = _SYMBOLS[97:123]
+#: One random number per byte value; in the second table A-Z count as a-z.
+SYMBOLS = np.random.default_rng(20240611).integers(1, 1 << 63, 256, dtype=np.uint64)
+_FOLDED = SYMBOLS.copy()
+_FOLDED[65:91] = SYMBOLS[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -58,16 +60,8 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def hash_words(texts: pa.Array) -> Words:
-    raw, bounds = text_bytes(texts)
-    solid = ~_SPACE[raw]
-    before = np.ones(len(raw) + 1, bool)  # before[i]: no word runs on from byte i-1 to byte i
-    before[1:] = ~solid
-    before[bounds] = True
-    starts = np.flatnonzero(solid & before[:-1])
-    after = before[1:].copy()
-    after[:-1] |= ~solid[1:]
-    ends = np.flatnonzero(solid & after) + 1
+def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes, from prefix sums of ``symbol * base ** position``; spans ascend and don't overlap."""
     hashes = np.empty(len(starts), np.uint64)
     up, down = powers(_BASE, min(BLOCK, len(raw))), powers(_BASE_INVERSE, min(BLOCK, len(raw)))
     i = 0
@@ -77,11 +71,25 @@ def hash_words(texts: pa.Array) -> Words:
         if len(part) > len(up):
             up, down = powers(_BASE, len(part)), powers(_BASE_INVERSE, len(part))
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_SYMBOLS[part] * up[: len(part)], out=sums[1:])
+        np.cumsum(symbols[part] * up[: len(part)], out=sums[1:])
         s, e = starts[i:j] - starts[i], ends[i:j] - starts[i]
         hashes[i:j] = (sums[e] - sums[s]) * down[s]
         i = j
-    return Words(mix(hashes), np.searchsorted(starts, bounds), starts, ends)
+    return mix(hashes)
+
+
+def hash_words(texts: pa.Array) -> Words:
+    raw, bounds = text_bytes(texts)
+    solid = ~_SPACE[raw]
+    before = np.ones(len(raw) + 1, bool)  # before[i]: no word runs on from byte i-1 to byte i
+    before[1:] = ~solid
+    before[bounds] = True
+    starts = np.flatnonzero(solid & before[:-1])
+    after = before[1:].copy()
+    after[:-1] |= ~solid[1:]
+    ends = np.flatnonzero(solid & after) + 1
+    hashes = hash_spans(raw, starts, ends, _FOLDED)
+    return Words(hashes, np.searchsorted(starts, bounds), starts, ends)
 
 
 def combine(words: np.ndarray, n: int) -> np.ndarray:
