@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from tallyframe.llm.shingles import SYMBOLS, hash_spans, text_bytes
+from tallyframe.llm.shingles import SYMBOLS, first_and_group, hash_spans, spread, text_bytes
 
 #: Texts are encoded in runs of about this many bytes.
 RUN_BYTES = 16 << 20
@@ -231,27 +231,6 @@ class Codec:
             return pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], pa.large_string())
 
 
-def first_and_group(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct hash, and for every hash which of these it equals."""
-    slots = (hashes >> np.uint64(42)).astype(np.int64)
-    seat = np.zeros(1 << 22, np.int32)
-    seat[slots] = np.arange(len(hashes), dtype=np.int32)
-    same = seat[slots]
-    clash = np.flatnonzero(hashes[same] != hashes)  # different hashes in one slot
-    if len(clash):
-        _, one, which = np.unique(hashes[clash], return_index=True, return_inverse=True)
-        same[clash] = clash[one][which]
-    chosen = np.zeros(len(hashes), bool)
-    chosen[same] = True
-    return np.flatnonzero(chosen), (np.cumsum(chosen) - 1)[same]
-
-
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions of runs that begin at ``starts``, end to end."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def runs(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in runs of about ``RUN_BYTES``."""
     sizes = np.cumsum(np.diff(text_bytes(texts)[1]))

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm import language_id
 from tallyframe.llm.bpe import decode_column, encode_column, read_definition
+from tallyframe.llm.decontamination import find_items
 from tallyframe.llm.fingerprints import compare_with_next
 from tallyframe.llm.jaccard_join import jaccard_components
 from tallyframe.llm.packing import pack_documents, write_packed
@@ -48,3 +50,17 @@ def run_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as rows of 2048 token ids, written to the workspace and read back."""
     packed = pack_documents(Tables(spark, tables_dir).documents, tokenizer_definition(spark), length=2048)
     return write_packed(packed, f"{workspace_root(spark)}/{fresh_name('packed')}")
+
+
+def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their similarity and position."""
+    t = Tables(spark, tables_dir)
+    return find_items(t.documents, t.benchmark)
+
+
+def run_language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4) == 2
+    docs = Tables(spark, tables_dir).documents
+    model = language_id.train(docs.filter(~held_out))
+    return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
