@@ -13,13 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.shingles import first_and_group, hash_words, mix, slices
+from tallyframe.llm.labelled import with_results
+from tallyframe.session import reliable_checkpoint
 
 #: Labelled documents that training reads of each language, spread over all of them.
-TRAINING_DOCS = 5_000
+TRAINING_DOCS = 3_000
 #: Words and n-grams kept for each language and order, the most frequent first.
 KNOWN_WORDS = 50_000
 ORDERS = (3, 2, 1)
@@ -40,19 +42,19 @@ def _letters(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.replace_substring_regex(texts.fill_null(""), r"[^\pL\pM]+", " "))
 
 
-def _grams(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``n`` characters of ``<word>`` and the word of each."""
+def _grams(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``n`` characters of ``<word>``, the word of each and where it begins."""
     text = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = np.array([len(w) + 2 for w in words])
     owner = np.repeat(np.arange(len(words)), sizes)
     last = len(text) - n + 1
     if last <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     keys = np.full(last, n, np.uint64)
     for k in range(n):
         keys = keys << np.uint64(21) | text[k : k + last]
-    inside = owner[:last] == owner[n - 1 :]
-    return mix(keys[inside]), owner[:last][inside]
+    inside = np.flatnonzero(owner[:last] == owner[n - 1 :])
+    return mix(keys[inside]), owner[inside], inside
 
 
 class _Words(NamedTuple):
@@ -82,7 +84,7 @@ def _count(batches):
             counts = np.zeros((len(known), len(words.keys)), np.int64)
             np.add.at(counts, (lang, words.which), 1)
             tables = [(0, words.keys, np.arange(len(words.keys)))]
-            tables += [(n, *_grams(words.texts, n)) for n in ORDERS]
+            tables += [(n, *_grams(words.texts, n)[:2]) for n in ORDERS]
             for order, keys, owner in tables:
                 distinct, group = np.unique(keys, return_inverse=True)
                 for k, name in enumerate(known):
@@ -101,7 +103,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     if not sizes:
         return Model([], np.zeros(0, np.uint64), np.zeros((0, 0)), np.zeros(0))
     share = F.create_map(*(F.lit(x) for name, size in sizes.items() for x in (name, max(1, size // TRAINING_DOCS))))
-    counts = (
+    counts = reliable_checkpoint(
         labelled.filter(F.pmod("draw", share[F.col("lang")]) == 0)
         .select("text", "lang")
         .mapInArrow(_count, "lang string, n int, key long, times long")
@@ -110,12 +112,10 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     )
     totals = {(r.lang, r.n): r.total for r in counts.groupBy("lang", "n").agg(F.sum("times").alias("total")).collect()}
     languages = sorted(sizes)
-    kept = []
-    for name in languages:
-        for n in (0, *ORDERS):
-            top = counts.filter((F.col("lang") == name) & (F.col("n") == n)).orderBy(F.desc("times"), "key").limit(KNOWN_WORDS).select("key", "times")
-            kept.append((name, n, top.toArrow()))
-    every = np.unique(np.concatenate([t["key"].to_numpy().view(np.uint64) for _, _, t in kept]))
+    place = F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("times"), "key"))
+    top = counts.withColumn("place", place).filter(F.col("place") <= KNOWN_WORDS).select("lang", "n", "key", "times").toPandas()
+    kept = [(*group, rows) for group, rows in top.groupby(["lang", "n"])]
+    every = np.unique(top["key"].to_numpy().view(np.uint64))
     scores = np.full((len(every), len(languages)), -np.inf, np.float32)
     unseen = np.array([-np.log(1 + totals.get((name, 0), 0)) for name in languages])
     order_of = np.zeros(len(every), np.int64)
@@ -145,11 +145,9 @@ def score_texts(model: Model, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         spellings = [words.texts[i] for i in rest.tolist()]
         # An n-gram counts where no longer one that begins there is known.
         sums, places = np.zeros((len(rest), len(model.languages))), np.zeros(len(rest))
-        starts = np.cumsum([0, *(len(w) + 2 for w in spellings)])
-        open_at = np.ones(starts[-1], bool)
+        open_at = np.ones(sum(len(w) + 2 for w in spellings), bool)
         for n in ORDERS:
-            keys, owner = _grams(spellings, n)
-            first = np.concatenate([np.arange(a, b - n + 1) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())])
+            keys, owner, first = _grams(spellings, n)
             at, hit = look_up(keys)
             hit &= open_at[first]
             open_at[first[hit]] = False
@@ -171,13 +169,4 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
     A null text, or one without a letter, is ``und`` with score 0.  Columns of
     these two names that ``docs`` has are replaced.
     """
-    others = [c for c in docs.columns if c not in (text_col, "lang_pred", "score")]
-
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch, text_col):
-                names, scores = score_texts(model, part.column(text_col))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*others, "lang_pred", "score"])
-
-    schema = docs.select(*others).schema.add("lang_pred", "string").add("score", "double")
-    return docs.select(*others, text_col).mapInArrow(run, schema)
+    return with_results(docs, text_col, lambda: lambda texts: score_texts(model, texts), "lang_pred string, score double")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import language_id
+from tallyframe.llm import language_id, quality, toxicity
 from tallyframe.llm.bpe import decode_column, encode_column, read_definition
 from tallyframe.llm.decontamination import find_items
 from tallyframe.llm.fingerprints import compare_with_next
@@ -64,3 +64,22 @@ def run_language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = Tables(spark, tables_dir).documents
     model = language_id.train(docs.filter(~held_out))
     return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def _classified(spark: SparkSession, tables_dir: str, train, score, threshold: float) -> DataFrame:
+    """Scores of all documents by a model that has not seen the labels of one fifth of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5) == 0
+    t = Tables(spark, tables_dir)
+    model = train(t.documents, t.labels.filter(~held_out))
+    scored = score(t.documents.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, from its lines."""
+    return _classified(spark, tables_dir, quality.train, quality.score_quality, 0.3)
+
+
+def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    return _classified(spark, tables_dir, toxicity.train, toxicity.score_toxicity, 0.5)

@@ -21,10 +21,12 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 #: One random number per byte value; in the second table A-Z count as a-z.
 SYMBOLS = np.random.default_rng(20240611).integers(1, 1 << 63, 256, dtype=np.uint64)
-_FOLDED = SYMBOLS.copy()
-_FOLDED[65:91] = SYMBOLS[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+FOLDED = SYMBOLS.copy()
+FOLDED[65:91] = SYMBOLS[97:123]
+#: Bytes that separate words, and in the second table also digits and ASCII punctuation.
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
 class Words(NamedTuple):
@@ -78,9 +80,9 @@ def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, symbols: n
     return mix(hashes)
 
 
-def hash_words(texts: pa.Array) -> Words:
+def hash_words(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
     raw, bounds = text_bytes(texts)
-    solid = ~_SPACE[raw]
+    solid = ~breaks[raw]
     before = np.ones(len(raw) + 1, bool)  # before[i]: no word runs on from byte i-1 to byte i
     before[1:] = ~solid
     before[bounds] = True
@@ -88,7 +90,7 @@ def hash_words(texts: pa.Array) -> Words:
     after = before[1:].copy()
     after[:-1] |= ~solid[1:]
     ends = np.flatnonzero(solid & after) + 1
-    hashes = hash_spans(raw, starts, ends, _FOLDED)
+    hashes = hash_spans(raw, starts, ends, FOLDED)
     return Words(hashes, np.searchsorted(starts, bounds), starts, ends)
 
 
