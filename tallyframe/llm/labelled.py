@@ -25,14 +25,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_labe
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select("text", "label")
 
 
-def with_results(docs: DataFrame, text_col: str, start: Callable[[], Callable[[pa.Array], tuple]], fields: str) -> DataFrame:
-    """``docs`` without the text, with what a function of the texts returns for each.
+def with_results(docs: DataFrame, text_col: str, start: Callable[[], Callable[[pa.Array], tuple]], fields: str, keep_text: bool = False) -> DataFrame:
+    """``docs``, without the text unless it is kept, with what a function of the texts returns for each.
 
     ``start`` runs once in each task and returns that function.  Columns of
     ``docs`` with the names in ``fields`` are replaced.
     """
     added = StructType.fromDDL(fields)
-    others = [c for c in docs.columns if c != text_col and c not in added.names]
+    others = [c for c in docs.columns if (keep_text or c != text_col) and c not in added.names]
+    read = [*others, *([] if text_col in others else [text_col])]
     kinds = {"string": pa.string(), "double": pa.float64()}
 
     def run(batches):
@@ -42,7 +43,7 @@ def with_results(docs: DataFrame, text_col: str, start: Callable[[], Callable[[p
                 results = [pa.array(r, kinds[f.dataType.simpleString()]) for r, f in zip(score(part.column(text_col)), added)]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), *results], [*others, *added.names])
 
-    return docs.select(*others, text_col).mapInArrow(run, StructType([*docs.select(*others).schema, *added]))
+    return docs.select(*read).mapInArrow(run, StructType([*docs.select(*others).schema, *added]))
 
 
 def minimise(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float) -> np.ndarray:

@@ -158,6 +158,6 @@ def score_texts(model: Model, texts: pa.Array) -> np.ndarray:
     return np.add.reduceat(good * weight, lines.bounds[:-1]) / np.add.reduceat(weight, lines.bounds[:-1])
 
 
-def score_quality(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` without the text, with ``score`` from 0 to 1; a null text scores like an empty one."""
-    return with_results(docs, text_col, lambda: lambda texts: (score_texts(model, texts),), "score double")
+def score_quality(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score", keep_text: bool = False) -> DataFrame:
+    """``docs``, without the text unless it is kept, with a score from 0 to 1; a null text scores like an empty one."""
+    return with_results(docs, text_col, lambda: lambda texts: (score_texts(model, texts),), f"{score_col} double", keep_text)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import language_id, quality, toxicity
+from tallyframe.llm.archives import read_archives, write_archives
 from tallyframe.llm.bpe import decode_column, encode_column, read_definition
 from tallyframe.llm.decontamination import find_items
 from tallyframe.llm.fingerprints import compare_with_next
 from tallyframe.llm.jaccard_join import jaccard_components
+from tallyframe.llm.main_text import extract_main_text
 from tallyframe.llm.packing import pack_documents, write_packed
 from tallyframe.session import fresh_name, workspace_root
 from tallyframe.sources.tables import Tables
@@ -83,3 +85,16 @@ def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document."""
     return _classified(spark, tables_dir, toxicity.train, toxicity.score_toxicity, 0.5)
+
+
+def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, then list the records as read back from the archives."""
+    path = f"{workspace_root(spark)}/{fresh_name('archives')}"
+    write_archives(Tables(spark, tables_dir).pages, path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = Tables(spark, tables_dir).pages.select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))

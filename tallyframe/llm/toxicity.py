@@ -181,11 +181,11 @@ def first_bits(model: Model) -> np.ndarray:
     return table
 
 
-def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` without the text, with ``score`` from 0 to 1; null and empty texts get the score of no words."""
+def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score", keep_text: bool = False) -> DataFrame:
+    """``docs``, without the text unless it is kept, with a score from 0 to 1; null and empty texts get the score of no words."""
 
     def start():
         hints = first_bits(model)
         return lambda texts: (score_texts(model, texts, hints),)
 
-    return with_results(docs, text_col, start, "score double")
+    return with_results(docs, text_col, start, f"{score_col} double", keep_text)
