@@ -43,7 +43,7 @@ def completed_on_day(transactions: DataFrame, day: dt.date) -> DataFrame:
     return one_per_key(
         transactions.filter(
             (F.col("status") == "completed") & (F.col("created_at") >= lo) & (F.col("created_at") < hi)
-        ),
+        ).select("transaction_id", "from_account_id", "to_account_id", "amount_kzt"),
         "transaction_id",
     )
 
@@ -193,7 +193,7 @@ def rapid_pairs(transactions: DataFrame, gap_seconds: int = RAPID_GAP_SECONDS) -
     """
     gap = int(gap_seconds * 1_000_000)
     tx = one_per_key(
-        transactions.filter(F.col("from_account_id").isNotNull() & F.col("created_at").isNotNull()),
+        transactions.filter(F.col("from_account_id").isNotNull() & F.col("created_at").isNotNull()).select(_SUSPICIOUS_COLUMNS),
         "transaction_id",
     ).withColumn("_m", F.unix_micros("created_at"))
     tx = tx.withColumn("_b", F.floor(F.col("_m") / F.lit(gap)))
@@ -519,7 +519,7 @@ def dormant_active_accounts(accounts: DataFrame, transactions: DataFrame) -> Dat
     """Active accounts never sender nor payee of a completed transaction."""
     touched = transactions.filter(F.col("status") == "completed").select(
         F.explode(F.array("from_account_id", "to_account_id")).alias("account_id")
-    ).filter(F.col("account_id").isNotNull())
+    ).filter(F.col("account_id").isNotNull()).distinct()
     return (
         accounts.filter(F.col("is_active"))
         .join(touched, "account_id", "left_anti")

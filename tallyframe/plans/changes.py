@@ -26,7 +26,7 @@ from tallyframe.operators.changes import (
 from tallyframe.plans.staffing import first_department, salary_band_of
 from tallyframe.sources.schemas import EMPLOYEES
 from tallyframe.sources.tables import Tables
-from tallyframe.sources.versioned import VersionedTables, job_tables
+from tallyframe.sources.versioned import VersionedTables, fresh_root, job_tables
 
 # Declared defaults of the employees table.
 EMPLOYEE_DEFAULTS = {"salary": Decimal("40000.00"), "status": "Active"}
@@ -212,14 +212,16 @@ def archive_inactive_employees(employees: DataFrame) -> Change:
     return delete_where(employees, F.col("status") == "Inactive")
 
 
-def run_archive_inactive_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Moves the rows: archive and employees are published in one commit."""
-    change = archive_inactive_employees(Tables(spark, tables_dir).employees)
-    store = job_tables(spark, "archive_inactive_employees")
-    archive = change.changed
-    if store.exists("employees_archive"):
-        archive = store.read("employees_archive").unionByName(change.changed)
-    store.publish({"employees": change.table, "employees_archive": archive})
+def run_archive_inactive_employees(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Moves the rows: archive and employees are published in one commit.
+
+    With a ``root`` a later run goes on from the employees published there, so
+    nobody is archived twice.
+    """
+    store = job_tables(spark, "archive_inactive_employees", root or fresh_root(spark))
+    employees = store.read("employees") if store.exists("employees") else Tables(spark, tables_dir).employees
+    change = archive_inactive_employees(employees)
+    store.publish({"employees": change.table}, appends={"employees_archive": change.changed})
     return change.changed
 
 

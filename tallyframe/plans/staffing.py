@@ -679,3 +679,26 @@ FROM employees e LEFT JOIN departments d ON e.dept_id = d.dept_id AND d.location
 def run_building_staff_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return building_staff_directory(t.employees, t.departments)
+
+
+def individual_contributors(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Employees who manage neither an employee nor a department.
+
+    The ids are compared as sets, so a manager of many is no hot key and NULL
+    managers rule nobody out.
+    """
+    managers = employees.select("manager_id").unionByName(departments.select("manager_id"))
+    free = employees.select("emp_id").subtract(managers.select(F.col("manager_id").alias("emp_id")))
+    return employees.join(free, "emp_id", "left_semi").select("emp_id", "first_name", "last_name", "dept_id", "manager_id")
+
+
+INDIVIDUAL_CONTRIBUTORS_SQL = """
+SELECT emp_id, first_name, last_name, dept_id, manager_id FROM employees e
+WHERE NOT EXISTS (SELECT 1 FROM employees m WHERE m.manager_id = e.emp_id)
+  AND NOT EXISTS (SELECT 1 FROM departments d WHERE d.manager_id = e.emp_id)
+"""
+
+
+def run_individual_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return individual_contributors(t.employees, t.departments)

@@ -20,11 +20,12 @@ import json
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyframe.session import workspace_root
+from tallyframe.session import fresh_name, workspace_root
 
 
 def _new_version() -> str:
@@ -88,7 +89,9 @@ class VersionedTables:
         """Parts and schema of the table's latest committed version, if any."""
         try:
             commits = self.spark.read.schema("version string, tables string").json(f"{self.root}/_commits")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         entry = F.get_json_object("tables", f"$.{name}")
         row = commits.filter(entry.isNotNull()).orderBy(F.col("version").desc()).select(entry.alias("t")).first()
@@ -113,6 +116,11 @@ class VersionedTables:
         return self.current(name) is not None
 
 
+def fresh_root(spark: SparkSession) -> str:
+    """A new folder in the workspace, for a run that continues no earlier one."""
+    return f"{workspace_root(spark)}/{fresh_name('run')}"
+
+
 def job_tables(spark: SparkSession, job: str, root: str | None = None) -> VersionedTables:
     """The versioned tables a job writes, under ``root`` or the session workspace."""
     base = root.rstrip("/") if root else workspace_root(spark)

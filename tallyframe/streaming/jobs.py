@@ -2,8 +2,8 @@
 
 Transactions may arrive late by any amount and more than once (always as
 identical copies), so no watermark can bound the state: deduplication keeps
-every ``transaction_id`` seen in the state store (RocksDB on a cluster,
-``spark.sql.streaming.stateStore.providerClass``), and hourly aggregates keep
+every ``transaction_id`` seen in the state store (RocksDB, which keeps state on
+disk instead of in executor memory), and hourly aggregates keep
 every hour.  Progress, offsets and state live in the checkpoint folder, so a
 stopped job resumes without loss or double counting.
 
@@ -33,11 +33,13 @@ from tallyframe.sources.schemas import TRANSACTIONS
 from tallyframe.sources.versioned import VersionedTables
 
 BURST_LIMIT = 10
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def transaction_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of transaction files under ``source`` (a folder or a glob), declared schema."""
     pin_utc(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(TRANSACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
