@@ -1,7 +1,7 @@
 """N-gram Jaccard join: groups documents whose sets of word shingles overlap enough.
 
 Two documents link when ``100 * |A & B| >= percent * |A | B|``.  The result is
-exact, up to collisions of 64-bit hashes, and has one row per document with
+exact, up to collisions of 48-bit hashes within a pair, and has one row per document with
 the component it belongs to, so groups of copies are never spread into pairs.
 
 1. Each document becomes a set of shingle hashes.  Equal sets have equal digests
@@ -35,10 +35,26 @@ from tallyframe.operators.graph import connected_components
 from tallyframe.session import reliable_checkpoint
 
 #: Shingles that one task holds at a time while counting and while comparing.
-COUNT_BLOCK = 8_000_000
+COUNT_BLOCK = 2_000_000
 TREE_BLOCK = 2_000_000
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """A set of shingles as ascending 48-bit tokens."""
+    return distinct(hashes & np.uint64((1 << 48) - 1))
+
+
+def _pack(tokens: np.ndarray) -> bytes:
+    """Six bytes for each token, as tokens make up most of what is shuffled."""
+    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel().astype(np.uint64, copy=False)
+
+
 def _digest(tokens: np.ndarray) -> bytes:
     return hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
 
@@ -49,7 +65,7 @@ def _sets(n: int):
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = [distinct(s) for s in shingle_lists(part.column("text"), n)]
+                sets = [_distinct(s) for s in shingle_lists(part.column("text"), n)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
@@ -88,7 +104,7 @@ def _send(n: int, buckets: int):
                 first: dict[bytes, tuple[int, np.ndarray]] = {}
                 for doc, found in zip(piece.column("doc_id").to_pylist(), shingle_lists(piece.column("text"), n)):
                     if doc is not None and len(found):
-                        tokens = distinct(found)
+                        tokens = _distinct(found)
                         key = _digest(tokens)
                         if key not in first or doc < first[key][0]:
                             first[key] = (doc, tokens)
@@ -110,7 +126,7 @@ def _send(n: int, buckets: int):
                 single, single_by = tokens[~several], owners[~several]
                 everything = np.concatenate([single, common])
                 by = np.concatenate([single_by, np.full(len(common), len(ids), np.int32)])
-                bucket = (everything >> np.uint64(40)) % np.uint64(buckets)
+                bucket = (everything >> np.uint64(12)) % np.uint64(buckets)
                 order = np.argsort(bucket.astype(np.uint32 if buckets > 65535 else np.uint16), kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
                 every_weight = np.concatenate([np.ones(len(single), np.int32), weights.astype(np.int32)])
@@ -118,8 +134,8 @@ def _send(n: int, buckets: int):
                 for k in np.flatnonzero(np.diff(cuts)).tolist():
                     own = order[cuts[k] : cuts[k + 1]]
                     counts = np.bincount(by[own], minlength=len(ids) + 1).astype(np.int32)
-                    rows.append((k, part, counts.tobytes(), everything[own].tobytes(), every_weight[own[len(own) - counts[-1] :]].tobytes(), None, None, None, None))
-                rows.append((part % buckets, part, None, None, None, ids.tobytes(), sizes.tobytes(), held_by.tobytes(), held.tobytes()))
+                    rows.append((k, part, counts.tobytes(), _pack(everything[own]), every_weight[own[len(own) - counts[-1] :]].tobytes(), None, None, None, None))
+                rows.append((part % buckets, part, None, None, None, ids.tobytes(), sizes.tobytes(), held_by.tobytes(), _pack(held)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SENT)], schema=_SENT)
 
     return run
@@ -132,9 +148,9 @@ def _count(table: pa.Table) -> pa.Table:
     out = [r for r in rows if r["tokens"] is None]
     if asked:
         counts = [np.frombuffer(r["counts"], np.int32) for r in asked]
-        tokens = np.concatenate([np.frombuffer(r["tokens"], np.uint64) for r in asked])
+        tokens = np.concatenate([_unpack(r["tokens"]) for r in asked])
         weights = np.ones(len(tokens), np.int64)
-        ends = np.cumsum([len(r["tokens"]) // 8 for r in asked])
+        ends = np.cumsum([len(r["tokens"]) // 6 for r in asked])
         for r, end in zip(asked, ends.tolist()):
             many = np.frombuffer(r["weights"], np.int32)
             weights[end - len(many) : end] = many
@@ -150,7 +166,7 @@ def _count(table: pa.Table) -> pa.Table:
             shared = total[start:end] > 1
             owner = np.repeat(np.arange(len(by)), by)[shared]
             r["counts"] = np.bincount(owner, minlength=len(by)).astype(np.int32).tobytes()
-            r["tokens"] = tokens[start:end][shared].tobytes()
+            r["tokens"] = _pack(tokens[start:end][shared])
             r["weights"] = rank[start:end][shared].tobytes()
             start = end
             if len(owner):
@@ -179,14 +195,14 @@ def _gather(percent: int):
         for r in rows:
             if r["tokens"] is not None:
                 by = np.frombuffer(r["counts"], np.int32)
-                found, rank = np.frombuffer(r["tokens"], np.uint64), np.frombuffer(r["weights"], np.uint8)
+                found, rank = _unpack(r["tokens"]), np.frombuffer(r["weights"], np.uint8)
                 single = len(found) - by[-1]
                 tokens.append(found[:single])
                 ranks.append(rank[:single])
                 owners.append(np.repeat(np.arange(len(ids)), by[:-1]))
                 common.append(found[single:])
                 common_ranks.append(rank[single:])
-        held = np.frombuffer(about["held"], np.uint64)
+        held = _unpack(about["held"])
         if len(held):
             known, rank = np.concatenate(common), np.concatenate(common_ranks)
             order = np.argsort(known)
@@ -233,7 +249,7 @@ def _gather(percent: int):
             [
                 pa.array(ids[out], pa.int64()),
                 pa.array(sizes[out], pa.int64()),
-                pa.array([np.sort(tokens[starts[i] : starts[i + 1]]).tobytes() for i in out], pa.binary()),
+                pa.array([_pack(np.sort(tokens[starts[i] : starts[i + 1]])) for i in out], pa.binary()),
                 pa.array(ids[near[out]], pa.int64()),
                 pa.array([keys[cuts[i] : cuts[i + 1]] for i in out], pa.list_(pa.int64())),
             ],
@@ -253,7 +269,7 @@ def _join_block(percent: int):
         table = table.sort_by([("cluster", "ascending"), ("doc_id", "ascending")])
         cluster, ids = table["cluster"].to_numpy(), table["doc_id"].to_numpy()
         sizes, known = table["size"].to_numpy(), table["root"].to_numpy()
-        sets = [np.frombuffer(t, np.uint64) for t in table["tokens"].to_pylist()]
+        sets = [_unpack(t) for t in table["tokens"].to_pylist()]
         cuts = np.flatnonzero(np.concatenate([[True], cluster[1:] != cluster[:-1], [True]])).tolist()
         roots = np.empty(len(ids), np.int64)
         for a, b in zip(cuts, cuts[1:]):
@@ -300,21 +316,20 @@ def jaccard_components(
 
 def _roots(candidates: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, root)`` for every document of a cluster of candidates, exact over blocks."""
-    members = candidates.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id").select(
-        "cluster", "doc_id", "size", "tokens", (F.length("tokens") / 8 + 64).cast("long").alias("load")
-    )
-    members = reliable_checkpoint(members)
+    # Where each document goes is settled on ids and sizes; the tokens follow once.
+    load = (F.length("tokens") / 6 + 64).cast("long")
+    named = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    members = reliable_checkpoint(candidates.select("doc_id", load.alias("load")).join(named, "doc_id"))
     loads = members.groupBy("cluster").agg(F.ceil(F.sum("load") / TREE_BLOCK).cast("int").alias("blocks"))
     tasks = int((members.agg(F.sum("load")).first()[0] or 0) // TREE_BLOCK) + int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     small = F.col("blocks") == 1
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    spots = (
-        members.join(loads, "cluster")
-        .withColumn("root", F.col("doc_id"))
-        .withColumn("lead", F.when(small, F.pmod(F.xxhash64("cluster"), F.lit(tasks))).otherwise(F.col("cluster")))
-        .withColumn("block", F.explode(F.when(~small & (F.col("doc_id") == F.col("cluster")), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.when(small, -1).otherwise(own)))))
-        .select("lead", "block", "cluster", "doc_id", "size", "tokens", "root")
+    block = F.when(~small & (F.col("doc_id") == F.col("cluster")), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.when(small, -1).otherwise(own)))
+    places = members.join(loads, "cluster").select(
+        "doc_id", "cluster", F.when(small, F.pmod(F.xxhash64("cluster"), F.lit(tasks))).otherwise(F.col("cluster")).alias("lead"), block.alias("block")
     )
+    sets = candidates.select("doc_id", "size", "tokens")
+    spots = sets.join(places, "doc_id").withColumn("block", F.explode("block")).withColumn("root", F.col("doc_id"))
     joined = spots.groupBy("lead", "block").applyInArrow(_join_block(percent), "cluster long, doc_id long, root long")
     roots = reliable_checkpoint(joined.groupBy("doc_id", "cluster").agg(F.min("root").alias("root")))
     large = loads.filter("blocks > 1")
@@ -323,7 +338,7 @@ def _roots(candidates: DataFrame, clusters: DataFrame, percent: int) -> DataFram
         return roots.select("doc_id", "root")
 
     # Whatever is not linked with its cluster's first document meets every block of the cluster.
-    placed = members.join(roots, ["cluster", "doc_id"]).join(large, "cluster")
+    placed = sets.join(members.join(roots, ["cluster", "doc_id"]).join(large, "cluster"), "doc_id")
     rest = placed.filter("root != cluster")
     rest_blocks = rest.groupBy("cluster").agg(F.ceil(F.sum("load") / TREE_BLOCK).cast("int").alias("rest_blocks"))
     columns = ["cluster", "a", "b", "doc_id", "size", "tokens", "root"]
