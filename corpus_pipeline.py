@@ -13,9 +13,8 @@ from tallyframe.llm import quality, toxicity
 from tallyframe.llm.bpe import decode_column, encode_column
 from tallyframe.llm.decontamination import decontaminate
 from tallyframe.llm.jaccard_join import jaccard_components
-from tallyframe.llm.queries import tokenizer_definition
+from tallyframe.llm.queries import text_tables, tokenizer_definition
 from tallyframe.session import fresh_name, workspace_root
-from tallyframe.sources.tables import Tables
 
 #: Documents that score at least this much for toxicity go, and those under this quality.
 TOXIC_FROM = 0.5
@@ -24,14 +23,14 @@ QUALITY_FROM = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier accepts; null and empty texts stay."""
-    model = toxicity.train(docs, Tables(spark, tables_dir).labels)
+    model = toxicity.train(docs, text_tables(spark, tables_dir).labels)
     scored = toxicity.score_toxicity(docs, model, score_col="_toxicity", keep_text=True)
     return scored.filter(F.col("_toxicity") < TOXIC_FROM).select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; a null text is judged like an empty one."""
-    model = quality.train(docs, Tables(spark, tables_dir).labels)
+    model = quality.train(docs, text_tables(spark, tables_dir).labels)
     scored = quality.score_quality(docs, model, score_col="_quality", keep_text=True)
     return scored.filter(F.col("_quality") >= QUALITY_FROM).select(docs.columns)
 
@@ -47,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontaminate(docs, Tables(spark, tables_dir).benchmark)
+    return decontaminate(docs, text_tables(spark, tables_dir).benchmark)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the tokenised corpus."""
     folder = f"{workspace_root(spark)}/{fresh_name('corpus')}"
-    docs = Tables(spark, tables_dir).documents
+    docs = text_tables(spark, tables_dir).documents
     for k, (_, stage) in enumerate(STAGES):
         path = f"{folder}/stage-{k}"
         stage(spark, docs, tables_dir).write.parquet(path)

@@ -25,7 +25,7 @@ from tokenizers import pre_tokenizers
 from tallyframe.llm.shingles import SYMBOLS, first_and_group, hash_spans, spread, text_bytes
 
 #: Texts are encoded in runs of about this many bytes.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 4 << 20
 _NONE = np.iinfo(np.int32).max
 _LETTER, _NUMBER, _OTHER, _SPACE, _UNKNOWN = range(5)
 #: English contractions that the pre-tokenisation splits off, without their apostrophe.

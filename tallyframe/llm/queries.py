@@ -21,6 +21,16 @@ from tallyframe.sources.tables import Tables
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+#: Rows that Spark hands to Python at once.  Texts are long, so its default of 10,000 takes much memory.
+BATCH_ROWS = 2_000
+
+
+def text_tables(spark: SparkSession, tables_dir: str) -> Tables:
+    """The tables of a folder, for a session that passes texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return Tables(spark, tables_dir)
+
+
 def tokenizer_definition(spark: SparkSession) -> str:
     """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return read_definition(spark, "file://" + os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
@@ -28,18 +38,18 @@ def tokenizer_definition(spark: SparkSession) -> str:
 
 def run_jaccard_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingle sets have a Jaccard similarity of at least 0.75."""
-    return jaccard_components(Tables(spark, tables_dir).documents)
+    return jaccard_components(text_tables(spark, tables_dir).documents)
 
 
 def run_fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they are."""
-    return compare_with_next(Tables(spark, tables_dir).documents)
+    return compare_with_next(text_tables(spark, tables_dir).documents)
 
 
 def run_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     definition = tokenizer_definition(spark)
-    ids = Tables(spark, tables_dir).documents.select("doc_id", encode_column(definition, F.col("text")).alias("ids"))
+    ids = text_tables(spark, tables_dir).documents.select("doc_id", encode_column(definition, F.col("text")).alias("ids"))
     return ids.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -50,20 +60,20 @@ def run_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as rows of 2048 token ids, written to the workspace and read back."""
-    packed = pack_documents(Tables(spark, tables_dir).documents, tokenizer_definition(spark), length=2048)
+    packed = pack_documents(text_tables(spark, tables_dir).documents, tokenizer_definition(spark), length=2048)
     return write_packed(packed, f"{workspace_root(spark)}/{fresh_name('packed')}")
 
 
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, with their similarity and position."""
-    t = Tables(spark, tables_dir)
+    t = text_tables(spark, tables_dir)
     return find_items(t.documents, t.benchmark)
 
 
 def run_language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4) == 2
-    docs = Tables(spark, tables_dir).documents
+    docs = text_tables(spark, tables_dir).documents
     model = language_id.train(docs.filter(~held_out))
     return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
 
@@ -71,7 +81,7 @@ def run_language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _classified(spark: SparkSession, tables_dir: str, train, score, threshold: float) -> DataFrame:
     """Scores of all documents by a model that has not seen the labels of one fifth of them."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5) == 0
-    t = Tables(spark, tables_dir)
+    t = text_tables(spark, tables_dir)
     model = train(t.documents, t.labels.filter(~held_out))
     scored = score(t.documents.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -90,11 +100,11 @@ def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page, then list the records as read back from the archives."""
     path = f"{workspace_root(spark)}/{fresh_name('archives')}"
-    write_archives(Tables(spark, tables_dir).pages, path)
+    write_archives(text_tables(spark, tables_dir).pages, path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
-    pages = Tables(spark, tables_dir).pages.select("page_id", "url", "html")
+    pages = text_tables(spark, tables_dir).pages.select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))

@@ -145,7 +145,7 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 16 << 20):
+def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20):
     """The batch in runs of rows with at most ``limit`` bytes of text each (one row at least)."""
     sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
     i = 0
