@@ -10,6 +10,8 @@ transitive closure of the final memberships.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,3 +117,50 @@ def run_role_membership_closure(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_effective_privileges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return effective_privileges(Tables(spark, tables_dir).grant_statements)
+
+
+#: Instants that the periodic review compares.
+REVIEW_SINCE = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+REVIEW_UNTIL = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def privilege_changes(statements: DataFrame, since: dt.datetime = REVIEW_SINCE, until: dt.datetime = REVIEW_UNTIL) -> DataFrame:
+    """Privileges, inherited ones included, that a principal holds at only one of two instants."""
+    key = ["principal", "object_name", "privilege"]
+    held = [
+        effective_privileges(statements.filter(F.col("issued_at") <= F.lit(at))).select(*key, F.lit(change).alias("change"))
+        for at, change in ((since, "lost"), (until, "gained"))
+    ]
+    both = held[0].unionByName(held[1]).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.first("change").alias("change"))
+    return both.filter(F.col("_n") == 1).drop("_n")
+
+
+def redundant_direct_grants(statements: DataFrame) -> DataFrame:
+    """Direct grants that at least one other role of the principal gives as well, with those roles."""
+    direct = direct_privileges(statements)
+    roles = role_membership_closure(statements).filter(F.col("member") != F.col("role"))
+    inherited = roles.join(direct.withColumnRenamed("principal", "role"), "role").withColumnRenamed("member", "principal")
+    return (
+        direct.join(inherited, ["principal", "object_name", "privilege"])
+        .groupBy("principal", "object_name", "privilege")
+        .agg(F.array_sort(F.collect_set("role")).alias("via_roles"))
+    )
+
+
+REDUNDANT_DIRECT_GRANTS_SQL = (
+    EFFECTIVE_PRIVILEGES_SQL.partition(",\nallp AS")[0]
+    + """
+SELECT d.principal, d.object_name, d.privilege, list_sort(list(DISTINCT c.role)) AS via_roles
+FROM direct d JOIN closure c ON c.member = d.principal AND c.role <> d.principal
+JOIN direct r ON r.principal = c.role AND r.object_name = d.object_name AND r.privilege = d.privilege
+GROUP BY 1, 2, 3
+"""
+)
+
+
+def run_privilege_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return privilege_changes(Tables(spark, tables_dir).grant_statements)
+
+
+def run_redundant_direct_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return redundant_direct_grants(Tables(spark, tables_dir).grant_statements)

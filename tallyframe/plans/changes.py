@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.functions.scalar import one_per_key
 from tallyframe.operators.changes import (
     Change,
     add_column,
@@ -24,6 +25,7 @@ from tallyframe.operators.changes import (
     with_defaults,
 )
 from tallyframe.plans.staffing import first_department, salary_band_of
+from tallyframe.session import reliable_checkpoint
 from tallyframe.sources.schemas import EMPLOYEES
 from tallyframe.sources.tables import Tables
 from tallyframe.sources.versioned import VersionedTables, fresh_root, job_tables
@@ -298,6 +300,12 @@ WHERE NOT EXISTS (SELECT 1 FROM employees WHERE first_name = 'Aruzhan' AND last_
 # Writes through a filtered view
 
 
+def _first_write_of_each(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The writes with the smallest ``write_id`` of their ``emp_id``, and the others."""
+    first = writes.groupBy("emp_id").agg(F.min("write_id").alias("write_id")).select("write_id")
+    return writes.join(first, "write_id", "left_semi"), writes.join(first, "write_id", "left_anti")
+
+
 def view_check_option_writes(
     employees: DataFrame, view_pred: Column, inserts: DataFrame, updates: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -305,8 +313,9 @@ def view_check_option_writes(
 
     The view shows the employees where ``view_pred`` holds.  ``updates`` carry
     a ``write_id``, the ``emp_id`` of the target row and new values for the
-    columns they set (NULL sets NULL); they reach only rows the view shows,
-    at most one update per row.  ``inserts`` carry a ``write_id`` and some
+    columns they set (NULL sets NULL); they reach only rows the view shows.
+    Of several acceptable updates of a row the one with the smallest
+    ``write_id`` is applied, and of several inserts of one ``emp_id`` likewise.  ``inserts`` carry a ``write_id`` and some
     columns; the others take the table's defaults.  A written row the view
     would not show -- a NULL predicate included -- is rejected, as CHECK
     OPTION requires; an insert reusing an existing ``emp_id`` is rejected too.
@@ -338,6 +347,9 @@ def view_check_option_writes(
     ins_dup = ins_ok.join(employees.select("emp_id"), "emp_id", "left_semi")
     ins_ok = ins_ok.join(employees.select("emp_id"), "emp_id", "left_anti")
 
+    upd_ok, upd_again = _first_write_of_each(upd_ok)
+    ins_ok, ins_again = _first_write_of_each(ins_ok)
+
     replaced = employees.join(upd_ok.select("emp_id"), "emp_id", "left_anti").unionByName(upd_ok.drop("write_id"))
     table = replaced.unionByName(ins_ok.drop("write_id"))
 
@@ -353,6 +365,8 @@ def view_check_option_writes(
     outcomes = [
         report(upd_ok, "update", "applied", None),
         report(upd_bad, "update", "rejected", "check option"),
+        report(upd_again, "update", "rejected", "row already updated"),
+        report(ins_again, "insert", "rejected", "duplicate key"),
         report(hidden, "update", "rejected", "row not in view"),
         report(ins_ok, "insert", "applied", None),
         report(ins_bad, "insert", "rejected", "check option"),
@@ -377,3 +391,61 @@ def apply_view_writes(
     store = job_tables(spark, "view_check_option_writes", root)
     store.publish({"employees": table, "write_outcomes": outcome})
     return store.read("write_outcomes")
+
+
+def department_view_writes(employees: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply queued writes, each sent through a view of one department, in (submitted_at, write_id) order.
+
+    An applied write leaves an employee in the view's department, and an update
+    reaches only employees who are in it.  So nobody's department changes once
+    they exist, and an employee is either in the table or comes into being with
+    the first insert that passes the check.  That settles every write by joins.
+
+    Returns (new employees table, one row per write with outcome and reason).
+    """
+    writes = one_per_key(writes, "write_id").withColumn("_at", F.struct("submitted_at", "write_id"))
+    fits = F.coalesce(F.col("dept_id") == F.col("view_dept_id"), F.lit(False))
+    held = employees.select("emp_id", F.lit(True).alias("_held"), F.col("dept_id").alias("_held_dept"))
+    entered = (
+        writes.filter((F.col("kind") == "INSERT") & F.col("emp_id").isNotNull() & fits)
+        .groupBy("emp_id")
+        .agg(F.min("_at").alias("_entered"), F.min_by("dept_id", "_at").alias("_entered_dept"))
+    )
+    held_before = F.col("_held").isNotNull()
+    exists = held_before | F.coalesce(F.col("_entered") < F.col("_at"), F.lit(False))
+    dept = F.when(held_before, F.col("_held_dept")).otherwise(F.col("_entered_dept"))
+    insert, update = F.col("kind") == "INSERT", F.col("kind") == "UPDATE"
+    reason = (
+        F.when(~F.coalesce(insert | update, F.lit(False)), "unknown_kind")
+        .when(insert & F.col("emp_id").isNull(), "null_key")
+        .when(insert & exists, "duplicate_key")
+        .when(update & ~(exists & F.coalesce(dept == F.col("view_dept_id"), F.lit(False))), "not_visible")
+        .when(~fits, "check_option")
+    )
+    judged = writes.join(held, "emp_id", "left").join(entered, "emp_id", "left").withColumn("reason", reason)
+    judged = reliable_checkpoint(judged.drop("_held", "_held_dept", "_entered", "_entered_dept"))
+
+    written = ["first_name", "last_name", "dept_id", "salary"]
+    last = (
+        judged.filter(F.col("reason").isNull())
+        .groupBy("emp_id")
+        .agg(F.max_by(F.struct(*written), "_at").alias("_new"))
+    )
+    status = F.when(F.col("_held").isNull(), F.lit(EMPLOYEE_DEFAULTS["status"])).otherwise(F.col("status"))
+    replaced = {c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)) for c in written} | {"status": status}
+    table = (
+        employees.withColumn("_held", F.lit(True))
+        .join(last, "emp_id", "full")
+        .select(*[replaced.get(c, F.col(c)).alias(c) for c in employees.columns])
+    )
+    outcome = F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("outcome")
+    return table, judged.select("write_id", "kind", outcome, "reason")
+
+
+def run_department_view_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the employees with all applied writes as one version and returns the outcomes."""
+    t = Tables(spark, tables_dir)
+    table, outcome = department_view_writes(t.employees, t.employee_view_writes)
+    store = job_tables(spark, "department_view_writes", fresh_root(spark))
+    store.publish({"employees": table, "write_outcomes": outcome})
+    return store.read("write_outcomes")

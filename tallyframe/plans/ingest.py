@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.scalar import one_per_key, utc_date
 from tallyframe.operators.constraints import FOREIGN_KEY_VIOLATION, Rule, check_rule, first_failure, length_rule, not_null_rule
 from tallyframe.plans.integrity import TRANSACTION_STATUSES, TRANSACTION_TYPES
+from tallyframe.session import reliable_checkpoint
 from tallyframe.sources.layout import clustered_frame
 from tallyframe.sources.schemas import TRANSACTIONS
 from tallyframe.sources.tables import Tables
@@ -51,7 +52,8 @@ def ingest_transactions(transactions: DataFrame, accounts: DataFrame) -> tuple[D
         "left",
     )
     rule, state = first_failure(ingest_rules())
-    judged = tx.withColumn("rule", rule).withColumn("sqlstate", state)
+    # Accepted and rejected rows are written separately from one pass over the input.
+    judged = reliable_checkpoint(tx.withColumn("rule", rule).withColumn("sqlstate", state))
     accepted = judged.filter(F.col("rule").isNull()).select(*TRANSACTION_COLUMNS)
     rejected = judged.filter(F.col("rule").isNotNull()).select(*TRANSACTION_COLUMNS, "rule", "sqlstate")
     return accepted, rejected

@@ -402,6 +402,7 @@ def customer_delete_cascade(
             "accounts_deleted"
         ),
     )
+    outcome = reliable_checkpoint(outcome)  # read by all three results
     gone = outcome.filter(F.col("outcome") == "deleted").select("customer_id")
     remaining_customers = customers.join(gone, "customer_id", "left_anti")
     remaining_accounts = accounts.join(gone, "customer_id", "left_anti")
