@@ -449,3 +449,78 @@ def run_department_view_writes(spark: SparkSession, tables_dir: str) -> DataFram
     store = job_tables(spark, "department_view_writes", fresh_root(spark))
     store.publish({"employees": table, "write_outcomes": outcome})
     return store.read("write_outcomes")
+
+
+# ---------------------------------------------------------------------------
+# Yearly review
+
+
+def annual_staff_review(employees: DataFrame, departments: DataFrame, projects: DataFrame) -> dict[str, DataFrame]:
+    """The yearly changes, each on the tables that the one before left.
+
+    Returns the remaining ``employees``, ``departments`` and ``projects``, the
+    rows deleted from each (``deleted_...``), and the ``archived`` employees.
+    """
+    staff = senior_status(employees).table
+    budgets = department_budget_from_salaries(departments, staff).table
+    kept_departments = delete_unreferenced_departments(reliable_checkpoint(budgets), staff)
+    kept_projects = purge_finished_projects(projects)
+    complete = delete_incomplete_employees(staff)
+    raised = raise_by_department_budget(complete.table, kept_departments.table).table
+    active = archive_inactive_employees(reliable_checkpoint(raised.select(employees.columns)))
+    return {
+        "employees": active.table,
+        "departments": kept_departments.table.select(departments.columns),
+        "projects": extend_busy_project_end_dates(kept_projects.table, active.table).table,
+        "deleted_employees": complete.changed,
+        "deleted_departments": kept_departments.changed.select(departments.columns),
+        "deleted_projects": kept_projects.changed,
+        "archived": active.changed,
+    }
+
+
+def staff_with_departments(employees: DataFrame, departments: DataFrame, projects: DataFrame) -> DataFrame:
+    """Employees with the budget and the open and latest projects of their department."""
+    of_department = projects.groupBy("dept_id").agg(F.count_if(F.col("end_date").isNull()).alias("_open"), F.max("end_date").alias("last_project_end"))
+    return (
+        employees.join(departments.select("dept_id", F.col("budget").alias("dept_budget")), "dept_id", "left")
+        .join(of_department, "dept_id", "left")
+        .select("emp_id", "dept_id", "salary", "status", "dept_budget", F.coalesce("_open", F.lit(0)).cast("long").alias("open_projects"), "last_project_end")
+    )
+
+
+ANNUAL_STAFF_REVIEW_SQL = """
+WITH staff AS (
+  SELECT emp_id, dept_id, salary,
+         CASE WHEN salary > 60000 AND hire_date < DATE '2020-01-01' THEN 'Senior' ELSE status END AS status
+  FROM employees),
+means AS (SELECT dept_id, sum(salary) AS s, count(salary) AS n FROM staff WHERE dept_id IS NOT NULL GROUP BY 1),
+budgets AS (
+  SELECT dept_id, CAST(CASE WHEN n > 0 THEN round(CAST(s AS DECIMAL(38,10)) * 12 / (10 * n), 2) END AS DECIMAL(12,2)) AS budget
+  FROM departments JOIN means USING (dept_id)),
+remaining AS (
+  SELECT e.emp_id, e.dept_id, e.status, b.budget,
+         CASE WHEN b.dept_id IS NULL THEN e.salary
+              ELSE CAST(round(e.salary * CASE WHEN b.budget > 100000 THEN 1.10 ELSE 1.05 END, 2) AS DECIMAL(10,2)) END AS salary
+  FROM staff e LEFT JOIN budgets b ON e.dept_id = b.dept_id
+  WHERE e.salary IS NOT NULL AND e.dept_id IS NOT NULL AND e.status IS DISTINCT FROM 'Inactive'),
+heads AS (SELECT dept_id, count(*) AS n FROM remaining GROUP BY 1),
+work AS (
+  SELECT p.dept_id, count(*) FILTER (end_date IS NULL) AS open_projects,
+         max(CASE WHEN p.budget > 50000 AND h.n > 3 THEN CAST(end_date + INTERVAL 30 DAY AS DATE) ELSE end_date END) AS last_project_end
+  FROM projects p LEFT JOIN heads h ON p.dept_id = h.dept_id
+  WHERE end_date IS NULL OR end_date >= DATE '2023-01-01' GROUP BY 1)
+SELECT r.emp_id, r.dept_id, r.salary, r.status, r.budget AS dept_budget,
+       coalesce(w.open_projects, 0) AS open_projects, w.last_project_end
+FROM remaining r LEFT JOIN work w ON r.dept_id = w.dept_id
+"""
+
+
+def run_annual_staff_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes all changed tables, deleted rows and the archive in one commit; returns the remaining staff."""
+    t = Tables(spark, tables_dir)
+    tables = annual_staff_review(t.employees, t.departments, t.projects)
+    archived = tables.pop("archived")
+    store = job_tables(spark, "annual_staff_review", fresh_root(spark))
+    store.publish(tables, appends={"employees_archive": archived})
+    return staff_with_departments(*map(store.read, ("employees", "departments", "projects")))

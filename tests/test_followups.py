@@ -21,6 +21,18 @@ def test_reports_match_reference_sql(spark, request, which):
     assert_same(access.run_redundant_direct_grants(spark, folder), folder, access.REDUNDANT_DIRECT_GRANTS_SQL)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_annual_review_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(changes.run_annual_staff_review(spark, folder), folder, changes.ANNUAL_STAFF_REVIEW_SQL)
+    t = Tables(spark, folder)
+    tables = changes.annual_staff_review(t.employees, t.departments, t.projects)
+    sizes = {name: table.count() for name, table in tables.items()}
+    assert sizes["employees"] + sizes["deleted_employees"] + sizes["archived"] == t.employees.count()
+    assert sizes["departments"] + sizes["deleted_departments"] == t.departments.count()
+    assert sizes["projects"] + sizes["deleted_projects"] == t.projects.count()
+
+
 def _serial_view_writes(employees, writes):
     """One write after another, as a plain loop."""
     dept = {e.emp_id: e.dept_id for e in employees}

@@ -37,3 +37,20 @@ def test_every_pending_transaction_scored_once(spark, sf001):
     assert out.count() == pending == out.select("transaction_id").distinct().count()
     bad = out.filter((F.col("reversal_risk") < 0) | (F.col("reversal_risk") > 1) | F.col("reversal_risk").isNull())
     assert bad.count() == 0
+
+
+def test_risk_scores_rank_later_reversals_first(spark, sf001, odd_dir):
+    t = Tables(spark, sf001)
+    scored = R.reversal_risk_scores(t.transactions, t.transaction_context).toPandas()
+    assert scored.transaction_id.is_unique and scored.risk.between(0, 1).all()
+    held = scored[scored.scored_set == "held_out"]
+    a, b = (held[held.status == s].risk.to_numpy() for s in ("reversed", "completed"))
+    won = ((a[:, None] > b) + (a[:, None] == b) / 2).mean()
+    quality = R.ranking_quality(spark.createDataFrame(scored)).first()
+    assert (quality.reversed, quality.completed) == (len(a), len(b)) and abs(quality.ordered_pairs - won) < 1e-9
+    assert won >= 0.8
+    again = R.reversal_risk_scores(t.transactions.repartition(7), t.transaction_context).toPandas()
+    assert dict(zip(again.transaction_id, again.risk)) == dict(zip(scored.transaction_id, scored.risk))
+    assert R.run_reversal_risk_scores(spark, odd_dir).filter("risk is null").isEmpty()
+    without = R.reversal_risk_scores(t.transactions.filter("status = 'pending'"), t.transaction_context)
+    assert {r.risk for r in without.select("risk").distinct().collect()} == {0.5}
