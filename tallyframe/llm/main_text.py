@@ -36,6 +36,10 @@ SIDE_NAMES = re.compile(
 #: Elements that end when another of the group begins in the same container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "body"}
+#: Elements that hold plain text only, so "<!--" begins no comment in them.  (The parser itself knows scripts and styles.)
+PLAIN = set("title textarea iframe noembed noframes xmp".split())
+#: A comment that never ends hides the rest of the page.
+COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?\s*>|\Z))", re.DOTALL)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；]")
 
 
@@ -95,6 +99,13 @@ class _Blocks(HTMLParser):
                 del self.open[k:]
                 break
 
+    def parse_comment(self, i, report=1):
+        """Position after the comment at ``i``; the parser asks only where markup can begin."""
+        if self.open and self.open[-1][0] in PLAIN:
+            self.handle_data("<!--")
+            return i + len("<!--")
+        return COMMENT.match(self.rawdata, i).end()
+
     def handle_data(self, data):
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
@@ -131,12 +142,8 @@ def containers(path: tuple) -> list[tuple]:
 
 def main_text(html: str | None) -> str:
     """The blocks on content paths, two line breaks apart; empty if there are none."""
-    html = html or ""
-    comment = html.rfind("<!--")
-    if comment >= 0 and "-->" not in html[comment:]:
-        html = html[:comment]  # a comment that never ends hides the rest
     page = _Blocks()
-    page.feed(html)
+    page.feed(html or "")
     page.close()
     page.flush()
     scores = path_scores(page.blocks)

@@ -53,6 +53,16 @@ def test_main_text():
     assert main_text("plain text") == "plain text"
 
 
+@pytest.mark.parametrize(
+    "before",
+    ['<script>if(s.indexOf("<!--")<0)go();</script>', "<style><!-- p{}</style>", "<head><title>What <!-- means</title></head>", '<p title="<!--"></p>', "<!-->", "<!--->", "<!-- a --!>"],
+)
+def test_only_real_comments_hide_text(before):
+    assert main_text(f"{before}<article><p>First, all of it.</p><!-- x --><p>Second, too.</p></article>") == "First, all of it.\n\nSecond, too."
+    assert main_text(f"{before}<article><p>First, all of it.</p></article>") == "First, all of it."
+    assert main_text(f"{before}<article><p>First, all of it.</p><!-- never > ends <p>Hidden, too.</p></article>") == "First, all of it."
+
+
 def test_extract_keeps_other_columns(spark):
     df = spark.createDataFrame([(1, "u", "<p>Hello, you.</p>", 3), (None, None, None, None)], "page_id long, url string, html string, text int")
     out = extract_main_text(df)
