@@ -28,11 +28,22 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
 SILENT = set("head script style noscript template svg math iframe object canvas audio video map select textarea button".split())
 SIDE_TAGS = set("nav footer aside form dialog menu".split())
-SIDE_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side-?bar|footer|masthead|cookies?|consent|notice|alert|popup|modal"
-    r"|newsletter|subscribe|share|social|related|recommend\w*|comments?|disqus|replies|respond|login|search)($|[\s_-])",
-    re.IGNORECASE,
+#: Elements and roles that hold an article.
+ARTICLES = {"article", "main"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+SIDE_WORDS = (
+    "ads?|advert[a-z0-9]*|sponsor[a-z0-9]*|promo[a-z0-9]*|banner|nav[a-z0-9]*|menu|breadcrumbs?|side-?bar|footer|masthead|cookies?|consent|popup|modal"
+    "|newsletter|subscribe|share|social|related|recommend[a-z0-9]*|comments?|disqus|replies|respond|login|search"
 )
+#: Any of the words in a name marks a side part around an article.
+SIDE_NAMES = re.compile(rf"(^|[\s_-])({SIDE_WORDS}|notice|alert)($|[\s_-])", re.IGNORECASE)
+#: Words that page templates add to such names, as in "related-posts" or "entry-footer".
+TEMPLATE_WORDS = (
+    "area|articles?|bar|block|body|box|bottom|buttons?|container|content|entry|form|heading|icons?|inner|items?|left|links?|list|media|notice|page|panel|post|posts"
+    "|right|section|signup|site|slot|stories|thread|title|top|unit|widget|wrap|wrapper|[0-9]+"
+)
+#: In an article only a whole name does: "related-work" and "social-impact" are parts of its text.
+WHOLE_SIDE_NAME = re.compile(rf"(?:(?:{TEMPLATE_WORDS})[_-]+)*(?:{SIDE_WORDS})(?:[_-]+(?:{TEMPLATE_WORDS}|{SIDE_WORDS}))*", re.IGNORECASE)
 #: Elements that end when another of the group begins in the same container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "body"}
@@ -43,6 +54,23 @@ COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?\s*>|\Z))", re.DOTALL)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；]")
 
 
+def kind_of(label: str) -> str:
+    """The tag in a label of a path, or the role that stands for it."""
+    return label.partition(".")[0]
+
+
+def is_side_part(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether an element's names mark it as no part of the main text.
+
+    Headings and sections often have ids made from their titles, so an id says
+    nothing about a heading or inside an article, and only as a whole about a section.
+    """
+    names = " ".join(v for k, v in attrs if v and (k in ("class", "role") or (k == "id" and not in_article and tag not in HEADINGS)))
+    if in_article or tag == "section":
+        return any(map(WHOLE_SIDE_NAME.fullmatch, names.split()))
+    return bool(SIDE_NAMES.search(names))
+
+
 class _Blocks(HTMLParser):
     """Collects ``[path, text, length of link text]`` for each block of a page, in order."""
 
@@ -79,10 +107,11 @@ class _Blocks(HTMLParser):
                 del self.open[k:]
                 break
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        in_article = any(t in ("article", "main") for t, _, _ in self.open)
+        kind = next((v for k, v in attrs if k == "role" and v in ARTICLES), tag)
+        in_article = any(kind_of(label) in ARTICLES for _, label, _ in self.open)
         hidden = bool(self.open and self.open[-1][2]) or tag in SILENT or tag in SIDE_TAGS or (tag == "header" and not in_article)
-        hidden = hidden or (tag not in ("html", "body", "article", "main") and bool(SIDE_NAMES.search(names)))
-        self.open.append((tag, f"{tag}.{names}" if names else tag, hidden))
+        hidden = hidden or (kind not in ("html", "body", *ARTICLES) and is_side_part(tag, attrs, in_article))
+        self.open.append((tag, f"{kind}.{names}" if names else kind, hidden))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)

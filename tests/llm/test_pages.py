@@ -63,6 +63,25 @@ def test_only_real_comments_hide_text(before):
     assert main_text(f"{before}<article><p>First, all of it.</p><!-- never > ends <p>Hidden, too.</p></article>") == "First, all of it."
 
 
+@pytest.mark.parametrize("around", ["article", "main", 'div role="main"', 'div class="post"'])
+def test_sections_named_by_their_titles_stay(around):
+    page = f"""<body><div id="sidebar"><p>Side text, not wanted. Really, not.</p></div><{around}><h1>Head line</h1><p>First paragraph, with text. It goes on.</p>
+    <section id="related-work"><h2 id="related-work-1">Related work</h2><p>Others did this, too. And that.</p></section>
+    <h2 id="social-impact">Social impact</h2><p>It is large, they say. We agree.</p>
+    <h2 id="recommendations">Recommendations</h2><p>Do this, then that. Not both.</p></{around.split()[0]}></body>"""
+    assert main_text(page).split("\n\n") == [
+        "Head line", "First paragraph, with text. It goes on.", "Related work", "Others did this, too. And that.",
+        "Social impact", "It is large, they say. We agree.", "Recommendations", "Do this, then that. Not both.",
+    ]
+
+
+def test_side_parts_within_an_article_go():
+    parts = ["comments", "comments-area", "related-posts", "share", "entry-footer", "ad-slot-3", "cookie-notice", "x newsletter_signup"]
+    text = "Long text, with marks. It goes on, and on."
+    page = "".join(f'<div class="{name}"><p>{text}</p></div>' for name in parts)
+    assert main_text(f'<article><section id="recommendations"><p>{text}</p></section>{page}<div role="search"><p>{text}</p></div></article>') == text
+
+
 def test_extract_keeps_other_columns(spark):
     df = spark.createDataFrame([(1, "u", "<p>Hello, you.</p>", 3), (None, None, None, None)], "page_id long, url string, html string, text int")
     out = extract_main_text(df)
