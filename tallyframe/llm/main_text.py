@@ -160,13 +160,25 @@ def path_scores(blocks: list[list]) -> dict[tuple, float]:
     for path, own in ratios.items():
         near = [max(best[c][k] for c in containers(path)) for k in (0, 1)]
         length, marks = ((1 - SMOOTHING) * o + SMOOTHING * n for o, n in zip(own, near))
-        scores[path] = length * (1 + marks) if own[0] else 0.0
-    return scores
+        scores[path] = length * (1 + marks)
+    # Text that is all links is a menu, unless it stands in the article: a linked headline or a list of sources.
+    links = {path for path, own in ratios.items() if not own[0]}
+    around = article_around(max(ratios.keys() - links, key=scores.get, default=()))
+    return {path: 0.0 if path in links and not (around and path[: len(around)] == around) else score for path, score in scores.items()}
+
+
+def article_around(path: tuple) -> tuple:
+    """The innermost article that holds a path, or else the parent of its blocks; empty if that is the page itself."""
+    for k in range(len(path), 0, -1):
+        if kind_of(path[k - 1]) in ARTICLES:
+            return path[:k]
+    around = path[:-1] if len(path) > 1 and kind_of(path[-2]) not in ("html", "body") else path
+    return around if around and kind_of(around[-1]) not in ("html", "body") else ()
 
 
 def containers(path: tuple) -> list[tuple]:
     """The parent of a path's blocks and every element around it below the body."""
-    return [path[:-1], *(path[:k] for k in range(1, len(path) - 1) if path[k - 1].partition(".")[0] not in ("html", "body"))]
+    return [path[:-1], *(path[:k] for k in range(1, len(path) - 1) if kind_of(path[k - 1]) not in ("html", "body"))]
 
 
 def main_text(html: str | None) -> str:

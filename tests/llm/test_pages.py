@@ -82,6 +82,13 @@ def test_side_parts_within_an_article_go():
     assert main_text(f'<article><section id="recommendations"><p>{text}</p></section>{page}<div role="search"><p>{text}</p></div></article>') == text
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div class=post"])
+def test_linked_headline_and_sources_stay(around):
+    page = f"""<body><div><ul><li><a href=1>Home</a><li><a href=2>News</a></ul></div><{around}><h1><a href=3>Head line</a></h1>
+    <p>First paragraph, with text. It goes on.</p><ul><li><a href=4>Source one</a><li><a href=5>Source two</a></ul></{around.split()[0]}><div><a href=6>Imprint</a></div></body>"""
+    assert main_text(page) == "Head line\n\nFirst paragraph, with text. It goes on.\n\nSource one\n\nSource two"
+
+
 def test_extract_keeps_other_columns(spark):
     df = spark.createDataFrame([(1, "u", "<p>Hello, you.</p>", 3), (None, None, None, None)], "page_id long, url string, html string, text int")
     out = extract_main_text(df)
