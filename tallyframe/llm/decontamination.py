@@ -1,15 +1,15 @@
 """Benchmark decontamination: finds benchmark items inside documents.
 
-1. Every run of words as long as an item gets a 64-bit SimHash of its words.
-   Item lengths are rounded down to steps of about 1.4, and an item is looked
-   for by its first and by its last words of that length.
-2. Fingerprints are split into four blocks of 16 bits.  Two fingerprints that
-   differ in at most ``RADIUS`` = 7 bits differ in at most one bit of some
-   block, so an index of all blocks, each with every one-bit change, returns
-   all fingerprints within the radius.
-3. What is found is compared exactly: the Jaccard similarity of the sets of
-   five-word shingles, each weighted by the length of its words, must reach the
-   threshold.
+An item is in a document if some run of as many words (fewer where the document
+begins or ends) is similar enough: the Jaccard similarity of the sets of
+five-word shingles, each weighted by the length of its words, must reach the
+threshold.
+
+1. A passage that reaches the threshold ``t`` has all of an item's shingles but
+   ``1 - t`` of their weight.  So of any shingles that weigh more than that
+   together, it has at least one.  These anchors are looked up in the documents,
+   and no passage is missed.
+2. Every run of words around an anchor is compared exactly with the whole item.
 """
 
 from __future__ import annotations
@@ -21,85 +21,45 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.shingles import SHINGLE_WORDS, combine, hash_words, slices, spread
 
-RADIUS = 7
-BLOCKS = 4
 #: Items searched in one pass over the documents; more items take more passes.
 ITEM_BLOCK = 20_000
-#: Text bytes whose fingerprints are computed at once (128 bytes of scratch for each word).
-SCAN_BYTES = 2 << 20
-
-
-def bit_sums(words: np.ndarray) -> np.ndarray:
-    """For each of the 64 bits, how many of the words before each position have it (modulo 2**16)."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((64, len(words) + 1), np.int16)
-    np.cumsum(bits.T, axis=1, dtype=np.int16, out=sums[:, 1:])
-    return sums
-
-
-def simhash(sums: np.ndarray, length: int) -> np.ndarray:
-    """SimHash, as four 16-bit blocks, of every run of ``length`` words."""
-    ones = sums[:, length:] - sums[:, :-length]
-    packed = np.packbits(ones > length // 2, axis=0).astype(np.uint16)
-    return packed[::2] << 8 | packed[1::2]
+#: Leading bits of a hash that tell most shingles from all anchors.
+FILTER_BITS = 20
 
 
 class ItemIndex:
-    """Benchmark items by the SimHash of their first and last words."""
+    """Benchmark items by their anchors."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], n: int):
+    def __init__(self, texts: list[str | None], n: int, threshold: float):
         words = hash_words(pa.array(texts, pa.string()))
         sizes = (words.ends - words.starts).astype(np.int64)
-        self.ids, self.lengths, self.shingles = ids, np.diff(words.bounds), []
-        prints: dict[int, list] = {}
+        self.lengths, self.shingles = np.diff(words.bounds).tolist(), []
+        anchors: dict[int, list[tuple[int, int]]] = {}
         for k, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
-            self.shingles.append(weighted_shingles(words.hashes[a:b], sizes[a:b], n))
-            if b == a:
-                continue
-            span = step_below(b - a)
-            for shift in {0, b - a - span}:
-                at = a + shift
-                prints.setdefault(span, []).append((k, shift, simhash(bit_sums(words.hashes[at : at + span]), span)[:, 0]))
-        self.spans = {}
-        one_bit = np.array([0, *(1 << b for b in range(16))], np.uint16)
-        for span, found in prints.items():
-            codes = np.stack([c for _, _, c in found])
-            blocks = []
-            for block in range(BLOCKS):
-                near = (codes[:, block, None] ^ one_bit).ravel()
-                order = np.argsort(near, kind="stable")
-                blocks.append((np.searchsorted(near[order], np.arange((1 << 16) + 1)), order // len(one_bit)))
-            self.spans[span] = (np.array([k for k, _, _ in found]), np.array([s for _, s, _ in found]), codes, blocks)
-
-    def search(self, sums: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and items with fingerprints within the radius; a position is where the item would begin."""
-        items, shifts, codes, blocks = self.spans[span]
-        prints = simhash(sums, span)
-        at, entry = [], []
-        for block, (offsets, entries) in enumerate(blocks):
-            filled = offsets[1:] > offsets[:-1]
-            hits = np.flatnonzero(filled[prints[block]])
-            values = prints[block][hits].astype(np.int64)
-            counts = offsets[values + 1] - offsets[values]
-            where, which = np.repeat(hits, counts), entries[spread(offsets[values], counts)]
-            apart = np.zeros(len(where), np.uint8)
-            for other in range(BLOCKS):
-                apart += np.bitwise_count(prints[other][where] ^ codes[which, other])
-            near = apart <= RADIUS
-            at.append(where[near])
-            entry.append(which[near])
-        at, entry = np.concatenate(at), np.concatenate(entry)
-        return at - shifts[entry], items[entry]
-
-
-def step_below(length: int) -> int:
-    """The largest step of a series that grows by about 1.4 which is not above ``length``."""
-    step = 1
-    while True:
-        after = max(step + 1, round(step * 1.4))
-        if after > length:
-            return step
-        step = after
+            shingles = weighted_shingles(words.hashes[a:b], sizes[a:b], n)
+            self.shingles.append(shingles)
+            spare = (1 - threshold) * sum(shingles.values()) + 1e-6  # more than rounding can take away
+            for h in sorted(shingles, key=shingles.get, reverse=True):
+                anchors.setdefault(min(n, b - a), []).append((h, k))
+                spare -= shingles[h]
+                if spare < 0:
+                    break
+        #: By the number of words in a shingle, which is less than ``n`` for shorter items.
+        self.anchors = {}
+        for width, found in anchors.items():
+            found.sort()
+            hashes = np.array([h for h, _ in found], np.uint64)
+            known = np.zeros(1 << FILTER_BITS, bool)
+            known[hashes >> np.uint64(64 - FILTER_BITS)] = True
+            self.anchors[width] = hashes, np.array([k for _, k in found]), known
+
+    def search(self, runs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of anchors among the shingles ``runs``, and the items they belong to."""
+        hashes, items, known = self.anchors[width]
+        at = np.flatnonzero(known[runs >> np.uint64(64 - FILTER_BITS)])
+        first = np.searchsorted(hashes, runs[at])
+        counts = np.searchsorted(hashes, runs[at], "right") - first
+        return np.repeat(at, counts), items[spread(first, counts)]
 
 
 def weighted_shingles(words: np.ndarray, sizes: np.ndarray, n: int) -> dict[int, int]:
@@ -111,9 +71,38 @@ def weighted_shingles(words: np.ndarray, sizes: np.ndarray, n: int) -> dict[int,
     return dict(zip(combine(words, n).tolist(), (sums[n:] - sums[:-n]).tolist()))
 
 
-def similarity(a: dict[int, int], b: dict[int, int]) -> float:
-    common = sum(w for h, w in a.items() if h in b)
-    return common / (sum(a.values()) + sum(b.values()) - common) if common else 0.0
+def most_alike(runs: np.ndarray, weights: np.ndarray, item: dict[int, int], span: int, starts: range, low: int, high: int) -> tuple[float, int]:
+    """Similarity and position of the first of the best passages that begin at ``starts``.
+
+    A passage has ``span`` shingles, less those outside ``low`` to ``high``, where
+    the document begins and ends; at least one is left.
+    """
+    offset, total = max(starts[0], low), sum(item.values())
+    hashes, sizes = (x[offset : min(starts[-1] + span, high)].tolist() for x in (runs, weights))
+    inside: dict[int, int] = {}
+    own = common = a = b = 0
+    best = 0.0, 0
+    for start in starts:
+        while b < min(start + span, high) - offset:
+            h = hashes[b]
+            inside[h] = inside.get(h, 0) + 1
+            if inside[h] == 1:
+                own += sizes[b]
+                common += item.get(h, 0)
+            b += 1
+        while a < start - offset:
+            h = hashes[a]
+            inside[h] -= 1
+            if not inside[h]:
+                own -= sizes[a]
+                common -= item.get(h, 0)
+            a += 1
+        like = common / (total + own - common)
+        if like > best[0]:
+            best = like, offset + a
+            if like == 1:
+                break
+    return best
 
 
 def find_items(
@@ -147,43 +136,47 @@ _FOUND_SQL = "doc_id long, item_id long, similarity double, first_word long"
 
 def _scan(ids, item_texts, threshold, n):
     def run(batches):
-        index = ItemIndex(ids, item_texts, n)
+        index = ItemIndex(item_texts, n, threshold)
         for batch in batches:
-            for part in slices(batch, "text", SCAN_BYTES):
+            for part in slices(batch, "text"):
                 words = hash_words(part.column("text"))
-                if not len(words.hashes):
-                    continue
-                sizes = (words.ends - words.starts).astype(np.int64)
+                sizes = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
                 doc_ids = part.column("doc_id").to_pylist()
-                sums = bit_sums(words.hashes)
-                best: dict[tuple[int, int], tuple[float, int]] = {}
-                for span in index.spans:
-                    if span > len(words.hashes):
-                        continue
-                    at, item = index.search(sums, span)
-                    begins = np.maximum(at, 0)
-                    for a, k in set(zip(begins.tolist(), item.tolist())):
-                        # The window may begin or end in a neighbouring document, so it is cut to the one that holds its middle.
-                        length = int(index.lengths[k])
-                        doc = int(np.searchsorted(words.bounds, min(a + length // 2, len(words.hashes) - 1), "right")) - 1
-                        a, b = max(a, int(words.bounds[doc])), min(a + length, int(words.bounds[doc + 1]))
-                        like = similarity(weighted_shingles(words.hashes[a:b], sizes[a:b], n), index.shingles[k])
-                        if like >= threshold and like > best.get((doc, k), (0.0, 0))[0]:
-                            best[doc, k] = like, a - int(words.bounds[doc])
-                if best:
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([doc_ids[d] for d, _ in best], pa.int64()),
-                            pa.array([ids[k] for _, k in best], pa.int64()),
-                            pa.array([s for s, _ in best.values()], pa.float64()),
-                            pa.array([w for _, w in best.values()], pa.int64()),
-                        ],
-                        ["doc_id", "item_id", "similarity", "first_word"],
-                    )
+                found = []
+                for width in index.anchors:
+                    runs = combine(words.hashes, width)
+                    weights = sizes[width:] - sizes[:-width]
+                    at, item = index.search(runs, width)
+                    doc = np.searchsorted(words.bounds, at, "right") - 1
+                    whole = at + width <= words.bounds[doc + 1]  # not over the end of a document
+                    places: dict[tuple[int, int], list[int]] = {}
+                    for d, k, p in zip(doc[whole].tolist(), item[whole].tolist(), at[whole].tolist()):
+                        places.setdefault((d, k), []).append(p)
+                    for (d, k), anchors in places.items():
+                        low, high = int(words.bounds[d]), int(words.bounds[d + 1]) - width + 1
+                        span = index.lengths[k] - width + 1
+                        tried = (most_alike(runs, weights, index.shingles[k], span, starts, low, high) for starts in starts_around(anchors, span))
+                        like, begin = max(tried, key=lambda x: x[0])
+                        if like and like >= threshold:
+                            found.append((doc_ids[d], ids[k], like, begin - low))
+                if found:
+                    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], ["doc_id", "item_id", "similarity", "first_word"])
 
     return run
 
 
+def starts_around(anchors: list[int], span: int):
+    """Where passages of ``span`` shingles that hold one of the ascending ``anchors`` can begin, each place once."""
+    first = last = None
+    for p in anchors:
+        if last is not None and p - span > last:
+            yield range(first, last + 1)
+            first = None
+        first, last = p - span + 1 if first is None else first, p
+    yield range(first, last + 1)
+
+
 def decontaminate(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents that hold no item; documents without an id are kept."""
     found = find_items(docs, items, id_col=id_col, **options).select(F.col("doc_id").alias(id_col)).distinct()
