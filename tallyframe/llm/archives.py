@@ -34,6 +34,8 @@ SAMPLE_RECORDS = 1_000
 SAMPLE_BYTES = 16_384
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
+#: What is archived of a page, as an SQL expression.
+PAYLOAD = "encode(coalesce(html, ''), 'UTF-8')"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -81,11 +83,11 @@ def train_dictionary(pages: DataFrame) -> bytes:
 
 
 def _revisits(pages: DataFrame, least: int) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload a page with a smaller id has; payloads don't leave the scan."""
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    """``(page_id, digest, refers_to)`` of payloads that a page with a smaller id has, too; payloads don't leave the scan."""
+    payload = F.expr(PAYLOAD)
     prints = pages.filter("page_id is not null").select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("size")).filter(F.col("size") >= least)
     first = prints.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
-    return prints.join(first, "digest").filter("page_id != refers_to").groupBy("page_id").agg(F.min("refers_to").alias("refers_to"))
+    return prints.join(first, "digest").filter("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, date: str | None = None, least_revisit: int = 0) -> None:
@@ -112,7 +114,8 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None, least_r
                     out.append(pack.compress(record(row["page_id"], row["url"], (row["html"] or "").encode(), row["refers_to"], date)))
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
-    rows = pages.join(_revisits(pages, least_revisit), "page_id", "left").select("page_id", "url", "html", "refers_to")
+    digested = pages.withColumn("digest", F.sha1(F.expr(PAYLOAD)))  # a repeated id can have several payloads
+    rows = digested.join(_revisits(pages, least_revisit), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     written = rows.mapInArrow(frames, "value binary").select(F.col("value").cast("string").alias("value"))
     written.write.mode("errorifexists").option("lineSep", EMPTY_FRAME).text(path)
     _name_archives(spark, path)

@@ -35,6 +35,13 @@ def test_archives_round_trip(spark, scratch, least):
         assert got[i].payload == (payload if full else None)
 
 
+def test_each_payload_of_a_repeated_id_can_be_read(spark, scratch):
+    rows = [(0, "u", "same"), (1, "u", "same"), (1, "u", "its own"), (1, "u", "same")]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/repeated")
+    got = [(r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in read_archives(spark, f"{scratch}/repeated").collect()]
+    assert sorted(got, key=str) == [(0, None, b"same"), (1, 0, None), (1, 0, None), (1, None, b"its own")]
+
+
 def test_empty_archive(spark, scratch):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/nothing")
     assert read_archives(spark, f"{scratch}/nothing").count() == 0
