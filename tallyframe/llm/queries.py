@@ -15,11 +15,12 @@ from tallyframe.llm.fingerprints import compare_with_next
 from tallyframe.llm.jaccard_join import jaccard_components
 from tallyframe.llm.main_text import extract_main_text
 from tallyframe.llm.packing import pack_documents, write_packed
+from tallyframe.llm.rank_bpe import decode_packed, encode_packed
 from tallyframe.session import fresh_name, workspace_root
 from tallyframe.sources.tables import Tables
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Rows that Spark hands to Python at once.  Texts are long, so its default of 10,000 takes much memory.
 BATCH_ROWS = 2_000
@@ -58,6 +59,19 @@ def run_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_rank_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document by a vocabulary for many languages, with digests of its ids and of the bytes they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), encoding="ascii") as file:
+        rank_file = file.read()
+    ids = text_tables(spark, tables_dir).documents.select("doc_id", encode_packed(rank_file, F.col("text")).alias("ids"))
+    return ids.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode_packed(rank_file, F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
 def run_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as rows of 2048 token ids, written to the workspace and read back."""
     packed = pack_documents(text_tables(spark, tables_dir).documents, tokenizer_definition(spark), length=2048)
