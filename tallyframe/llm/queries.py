@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm import language_id, quality, toxicity
 from tallyframe.llm.archives import read_archives, write_archives
 from tallyframe.llm.bpe import decode_column, encode_column, read_definition
+from tallyframe.llm.collocations import collocations
 from tallyframe.llm.decontamination import find_items
 from tallyframe.llm.fingerprints import compare_with_next
 from tallyframe.llm.jaccard_join import jaccard_components
@@ -122,3 +123,8 @@ def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = text_tables(spark, tables_dir).pages.select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def run_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best phrases of two or three words of each language, of those that occur at least ten times."""
+    return collocations(text_tables(spark, tables_dir).documents)
