@@ -80,7 +80,7 @@ def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, symbols: n
     return mix(hashes)
 
 
-def hash_words(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
+def hash_words(texts: pa.Array, breaks: np.ndarray = SPACE, symbols: np.ndarray = FOLDED) -> Words:
     raw, bounds = text_bytes(texts)
     solid = ~breaks[raw]
     before = np.ones(len(raw) + 1, bool)  # before[i]: no word runs on from byte i-1 to byte i
@@ -90,7 +90,7 @@ def hash_words(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
     after = before[1:].copy()
     after[:-1] |= ~solid[1:]
     ends = np.flatnonzero(solid & after) + 1
-    hashes = hash_spans(raw, starts, ends, FOLDED)
+    hashes = hash_spans(raw, starts, ends, symbols)
     return Words(hashes, np.searchsorted(starts, bounds), starts, ends)
 
 
