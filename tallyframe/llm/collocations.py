@@ -5,11 +5,12 @@ A sample of the documents proposes which parts may be frequent.  One pass over
 all documents then counts every phrase whose parts were proposed: the proposed
 phrases and their negative border together.  Where the border holds a frequent
 phrase that the sample had missed, a further pass counts the phrases that this
-one admits, and so on until no pass finds anything new.  All counts are exact,
-whatever the sample held.
+one admits, and so on until no pass finds anything new.
 
-Proposals travel as a bit table of fixed size.  A clash of hashes in it only
-admits a phrase that need not have been counted.
+These passes count hashes and keep what is frequent as a bit table of fixed
+size.  A clash of hashes in it only admits a phrase that need not have been
+counted: a last pass counts the texts of the phrases in the table, so all counts
+are exact, whatever the sample held.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ LOWER[65:91] += 32
 
 #: Exact for counts up to 10 ** 16.
 SCORE = "1000000 * cast(a as decimal(19, 0)) * cast(a as decimal(19, 0)) div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))"
-COUNTS = "lang string, size int, phrase string, hash long, count long"
+COUNTS = "lang string, size int, phrase string, count long"
 
 
 def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -51,80 +52,76 @@ def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def count_slice(texts: pa.Array, langs: pa.Array, sizes: tuple[int, ...], likely: np.ndarray | None, done: np.ndarray | None) -> pa.RecordBatch:
-    """Counts of the phrases in some texts that ``likely`` admits and ``done`` did not (None: all, and none).
-
-    Size 0 stands for the empty phrase, which occurs at every word.
+class Phrases:
+    """The phrases of some texts; their hashes differ by language and have their number of words in the lowest two bits."""
+
+    def __init__(self, texts: pa.Array, langs: pa.Array):
+        self.words = hash_words(texts, WORD_ENDS)
+        self.raw = LOWER[text_bytes(texts)[0]]
+        doc = np.repeat(np.arange(len(texts)), np.diff(self.words.bounds))
+        langs = langs.dictionary_encode()
+        self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[doc]
+        salts = [int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in self.langs.to_pylist()]
+        single = mix(self.words.hashes ^ np.array(salts, np.uint64)[self.lang]) if len(doc) else self.words.hashes
+        self.hashes = {size: (combine(single, size) if size > 1 else single) & ~np.uint64(3) | np.uint64(size) for size in (1, 2, 3)}
+        piece = np.cumsum(PIECE_ENDS[self.raw])[self.words.starts]
+        together = (piece[1:] == piece[:-1]) & (doc[1:] == doc[:-1])
+        #: Where a phrase begins that no punctuation interrupts.
+        self.fits = {1: np.ones(len(doc), bool), 2: together, 3: together[1:] & together[:-1]}
+
+    def admitted(self, size: int, table: np.ndarray) -> np.ndarray:
+        """Whether both parts of each phrase, without its last and without its first word, are in a table."""
+        known = in_table(table, self.hashes[size - 1])
+        return known[1:] & known[:-1]
+
+    def text(self, first: np.ndarray, size: int) -> pa.Array:
+        """The text of phrases by the number of their first word, one space between words."""
+        columns = []
+        for k in range(size):
+            lengths = self.words.ends[first + k] - self.words.starts[first + k]
+            data = self.raw[spread(self.words.starts[first + k], lengths)]
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            columns.append(pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(data)]))
+        return pc.binary_join_element_wise(*columns, " ") if size > 1 else columns[0]
+
+
+def distinct_counts(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct hash, and how often it occurs."""
+    one, which = first_and_group(hashes)
+    return one, np.bincount(which, minlength=len(one))
+
+
+def frequent_hashes(texts: DataFrame, sizes: tuple[int, ...], min_count: int, likely: np.ndarray | None = None, done: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Bit tables of the frequent phrases: those shorter than three words, and all.
+
+    Only phrases count whose parts are in ``likely`` but were not all in ``done``
+    (without these tables, all phrases).  Two phrases with one hash may pass as a
+    frequent one, but none is missed.  At most the bits of both tables reach the driver.
     """
-    words = hash_words(texts, WORD_ENDS)
-    raw = LOWER[text_bytes(texts)[0]]
-    langs = langs.dictionary_encode()
-    doc = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    lang = langs.indices.to_numpy()[doc]
-    salts = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in langs.dictionary.to_pylist()], np.uint64)
-    single = mix(words.hashes ^ salts[lang]) if len(lang) else words.hashes
-    piece = np.cumsum(PIECE_ENDS[raw])[words.starts]
-    together = (piece[1:] == piece[:-1]) & (doc[1:] == doc[:-1])
-    hashes = {1: single, 2: combine(single, 2), 3: combine(single, 3)}
-    fits = {2: together, 3: together[1:] & together[:-1]}
-    parts = []
-    for size in sizes:
-        if size == 0:
-            totals = np.bincount(lang, minlength=len(langs.dictionary))
-            parts.append((langs.dictionary, size, pa.array([""] * len(totals)), np.zeros(len(totals), np.uint64), totals))
-            continue
-        at = np.arange(len(hashes[size]))
-        if size > 1:
-            for table, wanted in ((likely, True), (done, False)):
-                if table is not None:
-                    known = in_table(table, hashes[size - 1])
-                    fits[size] = fits[size] & ((known[1:] & known[:-1]) == wanted)
-            at = at[fits[size]]
-        one, which = first_and_group(hashes[size][at])
-        first = at[one]
-        parts.append((langs.dictionary.take(pa.array(lang[first])), size, phrases(raw, words, first, size), hashes[size][first], np.bincount(which, minlength=len(one))))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.concat_arrays([part[0] for part in parts]),
-            pa.array(np.repeat([part[1] for part in parts], [len(part[0]) for part in parts]), pa.int32()),
-            pa.concat_arrays([part[2] for part in parts]),
-            pa.array(np.concatenate([part[3] for part in parts]).view(np.int64)),
-            pa.array(np.concatenate([part[4] for part in parts]), pa.int64()),
-        ],
-        ["lang", "size", "phrase", "hash", "count"],
-    )
-
-
-def phrases(raw: np.ndarray, words, first: np.ndarray, size: int) -> pa.Array:
-    """The text of phrases by the number of their first word, one space between words."""
-    columns = []
-    for k in range(size):
-        lengths = words.ends[first + k] - words.starts[first + k]
-        data = raw[spread(words.starts[first + k], lengths)]
-        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        columns.append(pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(data)]))
-    return pc.binary_join_element_wise(*columns, " ") if size > 1 else columns[0]
-
-
-def count_phrases(texts: DataFrame, sizes: tuple[int, ...], likely: np.ndarray | None = None, done: np.ndarray | None = None) -> DataFrame:
-    """``count_slice`` over all rows of ``lang`` and ``text``, added up."""
-
-    def run(batches):
+
+    def count(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                yield count_slice(part.column("text"), part.column("lang"), sizes, likely, done)
-
-    return texts.mapInArrow(run, COUNTS).groupBy("lang", "size", "phrase", "hash").agg(F.sum("count").alias("count"))
-
-
-def table_of(counted: DataFrame) -> np.ndarray:
-    """The bit table of some phrases; at most ``2 ** TABLE_BITS`` bits reach the driver."""
+                found = Phrases(part.column("text"), part.column("lang"))
+                for size in sizes:
+                    fits = found.fits[size]
+                    if size > 1 and likely is not None:
+                        fits = fits & found.admitted(size, likely)
+                    if size > 1 and done is not None:
+                        fits = fits & ~found.admitted(size, done)
+                    hashes = found.hashes[size][fits]
+                    one, counts = distinct_counts(hashes)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[one].view(np.int64)), pa.array(counts, pa.int64())], ["hash", "count"])
+
+    counted = texts.mapInArrow(count, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count")).filter(F.col("count") >= min_count)
     slot = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
-    marked = counted.select(F.shiftrightunsigned(slot, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 63 as int))").alias("bits"))
-    packed = marked.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
-    table[packed["at"].to_numpy()] = packed["bits"].to_numpy().view(np.uint64)
-    return table
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 63 as int))")
+    short = F.col("hash").bitwiseAND(F.lit(3)) < 3
+    packed = counted.groupBy(F.shiftrightunsigned(slot, 6).alias("at")).agg(F.bit_or(F.when(short, bit).otherwise(0)).alias("short"), F.bit_or(bit).alias("all")).toArrow()
+    tables = np.zeros((2, 1 << (TABLE_BITS - 6)), np.uint64)
+    for table, name in zip(tables, ("short", "all")):
+        table[packed["at"].to_numpy()] = packed[name].to_numpy().view(np.uint64)
+    return tables[0], tables[1]
 
 
 def frequent_phrases(texts: DataFrame, min_count: int, sample_share: float = SAMPLE_SHARE) -> DataFrame:
@@ -132,20 +129,30 @@ def frequent_phrases(texts: DataFrame, min_count: int, sample_share: float = SAM
 
     The empty phrase (size 0) has the number of all words.
     """
-    sampled = count_phrases(texts.sample(sample_share, seed=7), (1, 2))
-    likely, done = table_of(sampled.filter(F.col("count") >= SAMPLE_COUNT)), None
-    passes = []
-    while True:
-        counted = count_phrases(texts, (0, 1, 2, 3) if done is None else (2, 3), likely, done)
-        passes.append(reliable_checkpoint(counted.filter((F.col("size") == 0) | (F.col("count") >= min_count))))
-        grown = likely | table_of(passes[-1].filter("size in (1, 2)"))
-        if (grown == likely).all():
-            break
-        likely, done = grown, likely
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionByName(more)
-    return found.drop("hash")
+    likely, _ = frequent_hashes(texts.sample(sample_share, seed=7), (1, 2), SAMPLE_COUNT)
+    short, frequent = frequent_hashes(texts, (1, 2, 3), min_count, likely)
+    while (short & ~likely).any():
+        done, likely = likely, likely | short
+        short, more = frequent_hashes(texts, (2, 3), min_count, likely, done)
+        frequent |= more
+
+    def count(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = Phrases(part.column("text"), part.column("lang"))
+                totals = np.bincount(found.lang, minlength=len(found.langs))
+                yield counts_of(found.langs, 0, pa.array([""] * len(totals), pa.string()), totals)
+                for size, hashes in found.hashes.items():
+                    at = np.flatnonzero(found.fits[size] & in_table(frequent, hashes))
+                    one, counts = distinct_counts(hashes[at])
+                    yield counts_of(found.langs.take(pa.array(found.lang[at[one]])), size, found.text(at[one], size), counts)
+
+    counted = texts.mapInArrow(count, COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
+    return reliable_checkpoint(counted.filter((F.col("size") == 0) | (F.col("count") >= min_count)))
+
+
+def counts_of(langs: pa.Array, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(langs), size), pa.int32()), phrases, pa.array(counts, pa.int64())], ["lang", "size", "phrase", "count"])
 
 
 def collocations(docs: DataFrame, min_count: int = 10, covered_percent: int = 50, limit: int = 2000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
