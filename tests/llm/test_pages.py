@@ -2,6 +2,9 @@
 
 import base64
 import hashlib
+import html
+import re
+import time
 
 import pytest
 
@@ -101,3 +104,50 @@ def test_extract_keeps_other_columns(spark):
     out = extract_main_text(df)
     assert out.columns == ["page_id", "url", "text"] and {r.text for r in out.collect()} == {"Hello, you.", ""}
     assert extract_main_text(df.limit(0)).count() == 0
+
+
+LONG = "Long text, with marks. It goes on, and on. It has more to say, in the end."
+
+
+@pytest.mark.parametrize("name", ["content has-sidebar", "post social-science", "page-login", "no-comments"])
+def test_names_that_only_mention_side_parts_hide_nothing(name):
+    assert main_text(f'<body><div class="{name}"><p>{LONG}</p></div></body>') == LONG
+
+
+def test_missing_end_tags_hide_nothing():
+    assert main_text(f"<html><head><title>T</title><body><p>{LONG}</p></body></html>") == LONG
+    assert main_text(f"<head><title>T</title><div><p>{LONG}</p></div>") == LONG
+    assert main_text(f"<body><nav><ul><li><a href=1>Home</a></ul><div><p>{LONG}</p></div></body>") == LONG
+    assert main_text(f'<form id="page"><article><p>{LONG}</p><form><p>Your mail, please.</p></form></article></form>') == LONG
+
+
+def test_inline_adverts_go():
+    assert main_text(f'<article><p>{LONG} <span class="ad">Buy <span>it</span> now.</span> Then <span class="name">more</span>.</p></article>') == f"{LONG} Then more."
+
+
+def test_ratios_decide_where_no_name_tells():
+    """Menu, notice and imprint have the same tags as the text, and no names."""
+    page = f"""<body><div><ul><li><a href=1>Home</a><li><a href=2>News</a></ul></div>
+    <div><h1>Head line</h1><p>{LONG}</p><p>{LONG}</p><ul><li>One<li>Two</ul></div>
+    <div><p>We use cookies.</p></div><div>All rights reserved.</div></body>"""
+    assert main_text(page) == f"Head line\n\n{LONG}\n\n{LONG}\n\nOne\n\nTwo"
+    assert main_text("<body><div><a href=1>Home</a></div><div><a href=2>News</a></div></body>") == ""
+
+
+@pytest.mark.parametrize("part", ["<div>some text, here ", "<div><li>x</p></li></section>", "<form><article>x", "<table><tr><td>x"])
+def test_deep_nesting_takes_linear_time(part):
+    def seconds(n):
+        start = time.perf_counter()
+        assert main_text(part * n)
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(20_000) < 40 * seconds(2_000) + 0.1
+
+
+def test_equals_the_article_element_of_whole_pages(spark, sf001):
+    """These pages mark their article, so its text can be cut out of the markup directly."""
+    for (page,) in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect():
+        article = re.search(r"<article>(.*)</article>", page, re.DOTALL)[1].replace("<br>", " ")
+        blocks = (" ".join(html.unescape(re.sub("<[^>]+>", "", block)).split()) for block in re.split("</?(?:p|h1)[^>]*>", article))
+        assert main_text(page) == "\n\n".join(filter(None, blocks))
