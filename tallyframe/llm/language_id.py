@@ -38,8 +38,8 @@ class Model(NamedTuple):
 
 
 def _letters(texts: pa.Array) -> pa.Array:
-    """Lower-cased words of letters with single blanks between them."""
-    return pc.utf8_lower(pc.replace_substring_regex(texts.fill_null(""), r"[^\pL\pM]+", " "))
+    """Lower-cased words with single blanks between them; a word begins with a letter."""
+    return pc.utf8_lower(pc.replace_substring_regex(texts.fill_null(""), r"^\pM+|[^\pL\pM]+\pM*", " "))
 
 
 def _grams(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,8 +96,12 @@ def _count(batches):
                     )
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> Model:
-    """Learn from documents with a language; of a frequent language, ``TRAINING_DOCS`` or so."""
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", known_words: int | None = KNOWN_WORDS) -> Model:
+    """Learn from documents with a language; of a frequent language, ``TRAINING_DOCS`` or so.
+
+    The model keeps the ``known_words`` most frequent words and n-grams of each
+    language and order, or all with None.  A word left out is scored by its n-grams.
+    """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw")).filter("lang is not null and text is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
@@ -113,7 +117,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     totals = {(r.lang, r.n): r.total for r in counts.groupBy("lang", "n").agg(F.sum("times").alias("total")).collect()}
     languages = sorted(sizes)
     place = F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("times"), "key"))
-    top = counts.withColumn("place", place).filter(F.col("place") <= KNOWN_WORDS).select("lang", "n", "key", "times").toPandas()
+    chosen = counts.withColumn("place", place).filter(F.col("place") <= known_words) if known_words else counts
+    top = chosen.select("lang", "n", "key", "times").toPandas()
     kept = [(*group, rows) for group, rows in top.groupby(["lang", "n"])]
     every = np.unique(top["key"].to_numpy().view(np.uint64))
     scores = np.full((len(every), len(languages)), -np.inf, np.float32)

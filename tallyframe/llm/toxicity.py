@@ -23,9 +23,10 @@ from tallyframe.llm.labelled import labelled_sample, minimise, with_results
 from tallyframe.llm.shingles import FOLDED, NO_LETTER, distinct, hash_spans, hash_words, mix, slices, text_bytes
 from tallyframe.session import reliable_checkpoint
 
-#: Training texts of each label, and features kept for how well they tell the labels apart.
+#: Training texts of each label, features kept for how well they tell the labels apart, and texts that a feature must occur in.
 TRAINING_DOCS = 4_000
 FEATURES = 5_000
+LEAST_TEXTS = 3
 #: Lengths in bytes of word beginnings used as features.
 BEGINNINGS = (4, 5, 6)
 #: Weight of a changed score after a swap.
@@ -96,8 +97,12 @@ def _examples(groups):
     return run
 
 
-def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", groups=IDENTITY_TERMS) -> Model:
-    """Learn from about ``TRAINING_DOCS`` documents of each label."""
+def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", groups=IDENTITY_TERMS, most_features: int = FEATURES, least_texts: int = LEAST_TEXTS) -> Model:
+    """Learn from about ``TRAINING_DOCS`` documents of each label.
+
+    The model keeps the ``most_features`` features that tell the labels apart
+    best, of those seen in ``least_texts`` of its texts.
+    """
     sample = labelled_sample(docs, labels, label_col, TRAINING_DOCS)
     examples = reliable_checkpoint(sample.mapInArrow(_examples(groups), "label int, seen array<long>, swapped array<long>"))
     sizes = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}
@@ -110,9 +115,9 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", groups=I
         examples.select("label", F.explode("seen").alias("key"))
         .groupBy("key")
         .agg(F.sum("label").alias("n1"), F.sum(1 - F.col("label")).alias("n0"))
-        .filter(F.col("n1") + F.col("n0") >= 3)
+        .filter(F.col("n1") + F.col("n0") >= least_texts)
         .orderBy(apart.desc(), "key")
-        .limit(FEATURES)
+        .limit(most_features)
         .select("key")
         .toArrow()["key"]
     )
