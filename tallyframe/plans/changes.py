@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.scalar import one_per_key
+from tallyframe.operators.cascade import Reference, deletable, reference_links
 from tallyframe.operators.changes import (
     Change,
     add_column,
@@ -524,3 +525,45 @@ def run_annual_staff_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = job_tables(spark, "annual_staff_review", fresh_root(spark))
     store.publish(tables, appends={"employees_archive": archived})
     return staff_with_departments(*map(store.read, ("employees", "departments", "projects")))
+
+
+# ---------------------------------------------------------------------------
+# Deletes over several levels of references
+
+#: Assignments go with their employee; reports and departments keep their manager.
+STAFF_REFERENCES = [
+    Reference("assignments", "emp_id", "employees", cascades=True),
+    Reference("employees", "manager_id", "employees", cascades=False),
+    Reference("departments", "manager_id", "employees", cascades=False),
+]
+
+
+def inactive_staff_purge(employees: DataFrame, departments: DataFrame, assignments: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Delete inactive employees with their assignments, except those that someone or something remaining needs.
+
+    A manager can go if all their reports go, too, down the whole chain.
+    Returns the outcome per inactive employee, and the remaining employees and assignments.
+    """
+    tables = {"employees": employees, "departments": departments, "assignments": assignments}
+    keys = {"employees": "emp_id", "departments": "dept_id", "assignments": "assignment_id"}
+    inactive = employees.filter("status = 'Inactive'").select("emp_id")
+    gone = deletable(inactive.select(F.lit("employees").alias("table"), F.col("emp_id").alias("id")), reference_links(tables, keys, STAFF_REFERENCES))
+    left = {name: tables[name].join(gone.filter(F.col("table") == name).select(F.col("id").alias(keys[name])), keys[name], "left_anti").select(tables[name].columns) for name in ("employees", "assignments")}
+    held = left["employees"].select("emp_id", F.lit(True).alias("_held"))
+    outcome = inactive.join(held, "emp_id", "left")
+    counts = assignments.groupBy("emp_id").agg(F.count(F.lit(1)).alias("_assignments"))
+    outcome = outcome.join(counts, "emp_id", "left").select(
+        "emp_id",
+        F.when(F.col("_held"), "restricted").otherwise("deleted").alias("outcome"),
+        F.when(F.col("_held"), 0).otherwise(F.coalesce("_assignments", F.lit(0))).cast("long").alias("assignments_deleted"),
+    )
+    return outcome, left["employees"], left["assignments"]
+
+
+def run_inactive_staff_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the remaining employees and assignments with the outcome, together."""
+    t = Tables(spark, tables_dir)
+    outcome, employees, assignments = inactive_staff_purge(t.employees, t.departments, t.assignments)
+    store = job_tables(spark, "inactive_staff_purge")
+    store.publish({"outcome": outcome, "employees": employees, "assignments": assignments})
+    return store.read("outcome")
