@@ -16,7 +16,7 @@ from tallyframe.functions.scalar import one_per_key, utc_date
 from tallyframe.operators.constraints import FOREIGN_KEY_VIOLATION, Rule, check_rule, first_failure, length_rule, not_null_rule
 from tallyframe.plans.integrity import TRANSACTION_STATUSES, TRANSACTION_TYPES
 from tallyframe.session import reliable_checkpoint
-from tallyframe.sources.layout import clustered_frame
+from tallyframe.sources.layout import clustered_frame, curve_frame
 from tallyframe.sources.schemas import TRANSACTIONS
 from tallyframe.sources.tables import Tables
 from tallyframe.sources.versioned import job_tables
@@ -132,3 +132,21 @@ def write_clustered_transactions(spark: SparkSession, transactions: DataFrame, r
 
 def run_transactions_clustered_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_clustered_transactions(spark, Tables(spark, tables_dir).transactions)
+
+
+LOOKUP_COLUMNS = ["from_account_id", "to_account_id", "created_at"]
+
+
+def write_lookup_transactions(spark: SparkSession, transactions: DataFrame, root: str | None = None, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Publish distinct transactions so that lookups by sender, payee or time each skip most files."""
+    store = job_tables(spark, "transactions_lookup_layout", root)
+    arranged = curve_frame(one_per_key(transactions, "transaction_id"), LOOKUP_COLUMNS)
+    store.publish({"transactions": arranged}, options={"transactions": {"maxRecordsPerFile": str(rows_per_file)}})
+    return store.read("transactions")
+
+
+TRANSACTIONS_LOOKUP_LAYOUT_SQL = "SELECT DISTINCT * FROM transactions"
+
+
+def run_transactions_lookup_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_lookup_transactions(spark, Tables(spark, tables_dir).transactions)

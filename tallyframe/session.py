@@ -12,8 +12,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-UTC_SETTINGS = {
+PINNED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Parquet keeps no smallest and largest values for the older timestamp type, so filters on times could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 WORKSPACE_CONF = "spark.tallyframe.workspace"
@@ -34,7 +36,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     settings = {
-        **UTC_SETTINGS,
+        **PINNED_SETTINGS,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -51,7 +53,7 @@ def build_session(
 
 def pin_utc(spark: SparkSession) -> None:
     """Make UTC the session time zone (dates and hours are UTC everywhere)."""
-    for key, value in UTC_SETTINGS.items():
+    for key, value in PINNED_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
 
