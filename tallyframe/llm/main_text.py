@@ -20,7 +20,6 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyframe.llm.labelled import with_results
