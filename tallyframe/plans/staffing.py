@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.scalar import completed_years, full_name, round_half_up
 from tallyframe.operators.graph import chain_to_root
 from tallyframe.operators.ordering import SortKey, grouped_rank
+from tallyframe.operators.subqueries import not_in
 from tallyframe.sources.tables import Tables
 from tallyframe.sources.versioned import job_tables, require_unique
 
@@ -702,3 +703,36 @@ WHERE NOT EXISTS (SELECT 1 FROM employees m WHERE m.manager_id = e.emp_id)
 def run_individual_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return individual_contributors(t.employees, t.departments)
+
+
+def working_managers(employees: DataFrame, departments: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Ids of those who manage an employee or a department and are also assigned to a project."""
+    managers = employees.select("manager_id").unionByName(departments.select("manager_id")).filter("manager_id is not null")
+    return managers.select(F.col("manager_id").alias("emp_id")).intersect(assignments.select("emp_id"))
+
+
+WORKING_MANAGERS_SQL = """
+(SELECT manager_id AS emp_id FROM employees WHERE manager_id IS NOT NULL
+ UNION SELECT manager_id FROM departments WHERE manager_id IS NOT NULL)
+INTERSECT SELECT emp_id FROM assignments
+"""
+
+
+def run_working_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return working_managers(t.employees, t.departments, t.assignments)
+
+
+def projects_of_unknown_departments(projects: DataFrame, departments: DataFrame) -> DataFrame:
+    """Projects whose department is not in the register; one without a department is not known to be missing."""
+    return not_in(projects, "dept_id", departments, "dept_id").select("project_id", "project_name", "dept_id")
+
+
+PROJECTS_OF_UNKNOWN_DEPARTMENTS_SQL = """
+SELECT project_id, project_name, dept_id FROM projects WHERE dept_id NOT IN (SELECT dept_id FROM departments)
+"""
+
+
+def run_projects_of_unknown_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return projects_of_unknown_departments(t.projects, t.departments)

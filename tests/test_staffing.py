@@ -33,6 +33,8 @@ CASES = [
     (S.run_employee_manager, S.EMPLOYEE_MANAGER_SQL),
     (S.run_org_orphans_reconcile, S.ORG_ORPHANS_RECONCILE_SQL),
     (S.run_building_staff_directory, S.BUILDING_STAFF_DIRECTORY_SQL),
+    (S.run_working_managers, S.WORKING_MANAGERS_SQL),
+    (S.run_projects_of_unknown_departments, S.PROJECTS_OF_UNKNOWN_DEPARTMENTS_SQL),
 ]
 
 
