@@ -549,13 +549,21 @@ def inactive_staff_purge(employees: DataFrame, departments: DataFrame, assignmen
     inactive = employees.filter("status = 'Inactive'").select("emp_id")
     gone = deletable(inactive.select(F.lit("employees").alias("table"), F.col("emp_id").alias("id")), reference_links(tables, keys, STAFF_REFERENCES))
     left = {name: tables[name].join(gone.filter(F.col("table") == name).select(F.col("id").alias(keys[name])), keys[name], "left_anti").select(tables[name].columns) for name in ("employees", "assignments")}
+    # A row that names itself as manager does not hold itself.
+    named = lambda df, name: df.filter("manager_id is not null").groupBy(F.col("manager_id").alias("emp_id")).agg(F.count(F.lit(1)).alias(name))
     held = left["employees"].select("emp_id", F.lit(True).alias("_held"))
-    outcome = inactive.join(held, "emp_id", "left")
-    counts = assignments.groupBy("emp_id").agg(F.count(F.lit(1)).alias("_assignments"))
-    outcome = outcome.join(counts, "emp_id", "left").select(
-        "emp_id",
-        F.when(F.col("_held"), "restricted").otherwise("deleted").alias("outcome"),
-        F.when(F.col("_held"), 0).otherwise(F.coalesce("_assignments", F.lit(0))).cast("long").alias("assignments_deleted"),
+    outcome = (
+        inactive.join(held, "emp_id", "left")
+        .join(named(left["employees"].filter("emp_id != manager_id"), "_reports"), "emp_id", "left")
+        .join(named(departments, "_departments"), "emp_id", "left")
+        .join(assignments.groupBy("emp_id").agg(F.count(F.lit(1)).alias("_assignments")), "emp_id", "left")
+        .select(
+            "emp_id",
+            F.when(F.col("_held"), "restricted").otherwise("deleted").alias("outcome"),
+            F.coalesce("_reports", F.lit(0)).cast("long").alias("staying_reports"),
+            F.coalesce("_departments", F.lit(0)).cast("long").alias("managed_departments"),
+            F.when(F.col("_held"), 0).otherwise(F.coalesce("_assignments", F.lit(0))).cast("long").alias("assignments_deleted"),
+        )
     )
     return outcome, left["employees"], left["assignments"]
 

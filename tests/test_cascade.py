@@ -57,6 +57,7 @@ def test_random_references(spark, seed):
 def test_managers_go_with_their_last_reports(spark, sf001):
     t = Tables(spark, sf001)
     outcome, employees, assignments = inactive_staff_purge(t.employees, t.departments, t.assignments)
+    t_employees, t_departments = t.employees.collect(), t.departments.collect()
     links = [("assignments", r.assignment_id, "employees", r.emp_id, True) for r in t.assignments.collect()]
     links += [("employees", r.emp_id, "employees", r.manager_id, False) for r in t.employees.collect() if r.manager_id is not None]
     links += [("departments", r.dept_id, "employees", r.manager_id, False) for r in t.departments.collect() if r.manager_id is not None]
@@ -65,3 +66,8 @@ def test_managers_go_with_their_last_reports(spark, sf001):
     assert {r.emp_id: r.outcome for r in outcome.collect()} == {i: "deleted" if ("employees", i) in gone else "restricted" for i in inactive}
     assert employees.count() + assignments.count() + len(gone) == t.employees.count() + t.assignments.count()
     assert {r.outcome for r in outcome.collect()} == {"deleted", "restricted"}
+    stays = lambda r: r.emp_id is None or ("employees", r.emp_id) not in gone
+    for r in outcome.collect():
+        assert r.staying_reports == sum(e.manager_id == r.emp_id != e.emp_id and stays(e) for e in t_employees)
+        assert r.managed_departments == sum(d.manager_id == r.emp_id for d in t_departments)
+        assert (r.outcome == "deleted") == (r.staying_reports == r.managed_departments == 0)
