@@ -82,25 +82,37 @@ _SENT = pa.schema(
     [
         ("bucket", pa.int32()),
         ("part", pa.int64()),
-        ("counts", pa.binary()),  # tokens per set of the part, then those that several sets hold
-        ("tokens", pa.binary()),
+        ("tokens", pa.binary()),  # those that one set of the part holds, then those that several do
+        ("owners", pa.binary()),  # which set holds each of the former
         ("weights", pa.binary()),  # how many sets hold each of the latter
         ("ids", pa.binary()),
         ("sizes", pa.binary()),
-        ("owners", pa.binary()),
         ("held", pa.binary()),
     ]
 )
-_SENT_SQL = "bucket int, part long, counts binary, tokens binary, weights binary, ids binary, sizes binary, owners binary, held binary"
+_SENT_SQL = "bucket int, part long, tokens binary, owners binary, weights binary, ids binary, sizes binary, held binary"
+
+
+#: Documents in a part, so that two bytes say which of them holds a token.
+PART_DOCS = 1 << 16
+
+
+def _parts(batch: pa.RecordBatch):
+    for piece in slices(batch, "text"):
+        for start in range(0, piece.num_rows, PART_DOCS):
+            yield piece.slice(start, PART_DOCS)
 
 
 def _send(n: int, buckets: int):
-    """Distinct shingles of each run of documents, by bucket, and one row that says whose they are."""
+    """Distinct shingles of each run of documents, by bucket, and one row that says whose they are.
+
+    What is sent grows with the shingles alone: a bucket hears only of documents that have some in it.
+    """
 
     def run(batches):
         part = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in _parts(batch):
                 first: dict[bytes, tuple[int, np.ndarray]] = {}
                 for doc, found in zip(piece.column("doc_id").to_pylist(), shingle_lists(piece.column("text"), n)):
                     if doc is not None and len(found):
@@ -114,7 +126,7 @@ def _send(n: int, buckets: int):
                 ids = np.array([d for d, _ in first.values()], np.int64)
                 sizes = np.array([len(t) for _, t in first.values()], np.int64)
                 tokens = np.concatenate([t for _, t in first.values()])
-                owners = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+                owners = np.repeat(np.arange(len(ids), dtype=np.uint16), sizes)
                 order = np.argsort(tokens)
                 ranked = tokens[order]
                 same = ranked[1:] == ranked[:-1]
@@ -125,17 +137,16 @@ def _send(n: int, buckets: int):
                 common, weights = np.unique(held, return_counts=True)
                 single, single_by = tokens[~several], owners[~several]
                 everything = np.concatenate([single, common])
-                by = np.concatenate([single_by, np.full(len(common), len(ids), np.int32)])
                 bucket = (everything >> np.uint64(12)) % np.uint64(buckets)
                 order = np.argsort(bucket.astype(np.uint32 if buckets > 65535 else np.uint16), kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-                every_weight = np.concatenate([np.ones(len(single), np.int32), weights.astype(np.int32)])
+                weights = weights.astype(np.int32)
                 rows = []
                 for k in np.flatnonzero(np.diff(cuts)).tolist():
                     own = order[cuts[k] : cuts[k + 1]]
-                    counts = np.bincount(by[own], minlength=len(ids) + 1).astype(np.int32)
-                    rows.append((k, part, counts.tobytes(), _pack(everything[own]), every_weight[own[len(own) - counts[-1] :]].tobytes(), None, None, None, None))
-                rows.append((part % buckets, part, None, None, None, ids.tobytes(), sizes.tobytes(), held_by.tobytes(), _pack(held)))
+                    ones = int(np.searchsorted(own, len(single)))
+                    rows.append((k, part, _pack(everything[own]), single_by[own[:ones]].tobytes(), weights[own[ones:] - len(single)].tobytes(), None, None, None))
+                rows.append((part % buckets, part, None, held_by.tobytes(), None, ids.tobytes(), sizes.tobytes(), _pack(held)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SENT)], schema=_SENT)
 
     return run
@@ -147,7 +158,6 @@ def _count(table: pa.Table) -> pa.Table:
     asked = [r for r in rows if r["tokens"] is not None]
     out = [r for r in rows if r["tokens"] is None]
     if asked:
-        counts = [np.frombuffer(r["counts"], np.int32) for r in asked]
         tokens = np.concatenate([_unpack(r["tokens"]) for r in asked])
         weights = np.ones(len(tokens), np.int64)
         ends = np.cumsum([len(r["tokens"]) // 6 for r in asked])
@@ -162,14 +172,14 @@ def _count(table: pa.Table) -> pa.Table:
         total[order] = np.repeat(spread, np.diff(np.append(begins, len(tokens))))
         rank = np.minimum(255, 8 * np.log2(total)).astype(np.uint8)
         start = 0
-        for r, by, end in zip(asked, counts, ends.tolist()):
+        for r, end in zip(asked, ends.tolist()):
             shared = total[start:end] > 1
-            owner = np.repeat(np.arange(len(by)), by)[shared]
-            r["counts"] = np.bincount(owner, minlength=len(by)).astype(np.int32).tobytes()
+            owners = np.frombuffer(r["owners"], np.uint16)
+            r["owners"] = owners[shared[: len(owners)]].tobytes()
             r["tokens"] = _pack(tokens[start:end][shared])
             r["weights"] = rank[start:end][shared].tobytes()
             start = end
-            if len(owner):
+            if shared.any():
                 out.append(r)
     return pa.Table.from_pylist(out, _SENT)
 
@@ -194,12 +204,12 @@ def _gather(percent: int):
         tokens, owners, ranks, common, common_ranks = [], [], [], [], []
         for r in rows:
             if r["tokens"] is not None:
-                by = np.frombuffer(r["counts"], np.int32)
+                by = np.frombuffer(r["owners"], np.uint16)
                 found, rank = _unpack(r["tokens"]), np.frombuffer(r["weights"], np.uint8)
-                single = len(found) - by[-1]
+                single = len(by)
                 tokens.append(found[:single])
                 ranks.append(rank[:single])
-                owners.append(np.repeat(np.arange(len(ids)), by[:-1]))
+                owners.append(by.astype(np.int64))
                 common.append(found[single:])
                 common_ranks.append(rank[single:])
         held = _unpack(about["held"])
@@ -207,7 +217,7 @@ def _gather(percent: int):
             known, rank = np.concatenate(common), np.concatenate(common_ranks)
             order = np.argsort(known)
             tokens.append(held)
-            owners.append(np.frombuffer(about["owners"], np.int32).astype(np.int64))
+            owners.append(np.frombuffer(about["owners"], np.uint16).astype(np.int64))
             ranks.append(rank[order][np.searchsorted(known[order], held)])
         if not tokens:
             return _CANDIDATE.empty_table()

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from tallyframe.llm import jaccard_join
@@ -70,3 +71,11 @@ def test_odd_rows_and_clashing_columns(spark):
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in jaccard_components(df).collect())
     assert got == [(0, 2, None), (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
     assert jaccard_components(df.limit(0)).count() == 0
+
+
+def test_what_is_sent_does_not_grow_with_the_number_of_buckets(monkeypatch):
+    monkeypatch.setattr(jaccard_join.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    ids, texts = zip(*made_up_texts())
+    batch = pa.RecordBatch.from_pydict({"doc_id": ids, "text": texts})
+    sent = lambda buckets: [v for b in jaccard_join._send(5, buckets)([batch]) for r in b.to_pylist() for v in r.values() if isinstance(v, bytes)]
+    assert sum(map(len, sent(5000))) == sum(map(len, sent(5)))
