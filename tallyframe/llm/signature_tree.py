@@ -59,24 +59,32 @@ class Components:
             self.parent = up
 
 
-def _levels(maps, sizes, hidden, labels):
-    """Per level, leaves first: OR-ed bitmaps, smallest and largest size, hidden tokens, common label or -1."""
-    level = (maps, sizes, sizes, hidden, labels)
+def _levels(maps, sizes, hidden):
+    """Per level, leaves first: OR-ed bitmaps, smallest and largest size, hidden tokens."""
+    level = (maps, sizes, sizes, hidden)
     out = [level]
     while len(level[0]) > 1:
         cut = np.arange(0, len(level[0]), FANOUT)
-        low, high = np.minimum.reduceat(level[4], cut), np.maximum.reduceat(level[4], cut)
         level = (
             np.bitwise_or.reduceat(level[0], cut, axis=0),
             np.minimum.reduceat(level[1], cut),
             np.maximum.reduceat(level[2], cut),
             np.maximum.reduceat(level[3], cut),
-            np.where(low == high, low, -1),
         )
         out.append(level)
     return out
 
 
+def _common_labels(labels: np.ndarray) -> list[np.ndarray]:
+    """Per level, leaves first: the component that all sets of a node belong to, or -1."""
+    out = [labels]
+    while len(out[-1]) > 1:
+        cut = np.arange(0, len(out[-1]), FANOUT)
+        low, high = np.minimum.reduceat(out[-1], cut), np.maximum.reduceat(out[-1], cut)
+        out.append(np.where(low == high, low, -1))
+    return out
+
+
 def link_sets(sets: list[np.ndarray], sizes: np.ndarray, percent: int, labels: np.ndarray | None = None) -> np.ndarray:
     """For each set the position of the first set of its component.
 
@@ -85,25 +93,24 @@ def link_sets(sets: list[np.ndarray], sizes: np.ndarray, percent: int, labels: n
     """
     n = len(sets)
     found = Components(np.arange(n) if labels is None else labels)
-    for i in range(1, n):  # most copies resemble the first set, which settles their pairs in one pass
-        if found.parent[i] == i and linked(sets[0], sets[i], sizes[0], sizes[i], percent):
-            found.join(0, i)
-    known = found.labels()
-    if n < 3 or (known == known[0]).all():
-        return known
+    if n < 2:
+        return found.labels()
     maps = np.stack([bitmap(s) for s in sets])
     hidden = np.array([len(s) for s in sets]) - np.bitwise_count(maps).sum(axis=1)
-    order = np.lexsort((sizes, [int(s[0] >> np.uint64(1)) if len(s) else 0 for s in sets], known))
-    tree = _levels(maps[order], np.asarray(sizes, np.int64)[order], hidden[order], known[order])
+    order = np.lexsort((sizes, [int(s[0] >> np.uint64(1)) if len(s) else 0 for s in sets], found.labels()))
+    tree = _levels(maps[order], np.asarray(sizes, np.int64)[order], hidden[order])
+    common = _common_labels(found.labels()[order])
     stack = [(len(tree) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while stack:
         depth, a, b = stack.pop()
+        bits, small, large, lost = tree[depth]
+        label = common[depth]
+        keep = (label[a] < 0) | (label[a] != label[b])
+        a, b = a[keep], b[keep]
         if len(a) > CHUNK:
             stack.append((depth, a[CHUNK:], b[CHUNK:]))
             a, b = a[:CHUNK], b[:CHUNK]
-        bits, small, large, lost, label = tree[depth]
-        keep = (label[a] < 0) | (label[a] != label[b])
-        keep &= (100 * large[a] >= percent * small[b]) & (100 * large[b] >= percent * small[a])
+        keep = (100 * large[a] >= percent * small[b]) & (100 * large[b] >= percent * small[a])
         a, b = a[keep], b[keep]
         overlap = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(lost[a], lost[b])
         keep = (100 + percent) * overlap >= percent * (small[a] + small[b])
@@ -118,7 +125,11 @@ def link_sets(sets: list[np.ndarray], sizes: np.ndarray, percent: int, labels: n
             if keep.any():
                 stack.append((depth - 1, left[keep], right[keep]))
             continue
+        joined = False
         for i, j in zip(order[a].tolist(), order[b].tolist()):
             if found.find(i) != found.find(j) and linked(sets[i], sets[j], sizes[i], sizes[j], percent):
                 found.join(i, j)
+                joined = True
+        if joined:  # larger components let more pairs of nodes be dropped
+            common = _common_labels(found.labels()[order])
     return found.labels()
