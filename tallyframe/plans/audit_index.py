@@ -26,6 +26,8 @@ _INDEX = pa.schema([("log_id", pa.int64())] + [(c, pa.string()) for c in ("image
 #: Index rows sent on at a time, and rows in a row group's worth of sorted values.
 BATCH_ROWS = 20_000
 ROW_GROUP_BYTES = 8 << 20
+#: Audit entries whose index rows one task sorts.
+TASK_ENTRIES = 50_000
 
 #: Numbers with a longer exponent keep it, as their plain digits would fill memory.
 LONGEST_EXPONENT = 4
@@ -99,12 +101,14 @@ def audit_value_index(audit_log: DataFrame) -> DataFrame:
 
     Rows are range partitioned by all columns, so a frequent value takes up
     several tasks, and copies of an entry meet there and are dropped without
-    another shuffle.  A key given twice counts with its last value; null, nested
+    another shuffle.  Their number follows the entries, as index rows compress
+    too well for Spark to judge by bytes what a task can sort.  A key given twice counts with its last value; null, nested
     and unreadable values give no row.
     """
     found = audit_log.select("log_id", "old_values", "new_values").mapInArrow(_index_rows, INDEX_SCHEMA)
     order = ["field", "value", "log_id", "image", "kind"]
-    return found.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+    tasks = -(-audit_log.count() // TASK_ENTRIES) or 1
+    return found.repartitionByRange(tasks, *order).distinct().sortWithinPartitions(*order)
 
 
 def entries_with(index: DataFrame, field: str, value: str, image: str = "new") -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyframe.plans import audit_index
 from tallyframe.plans.audit import audit_search
 from tallyframe.plans.audit_index import audit_value_index, entries_with, plain_number, run_audit_value_index
 from tallyframe.sources.schemas import AUDIT_LOG
@@ -64,3 +65,10 @@ def test_index_holds_every_value_and_finds_what_a_full_search_finds(spark, reque
         assert sorted(entries_with(index, *search).collect()) == sorted(audit_search(log, *search).select("log_id").collect())
     plan = entries_with(index, "currency", "USD")._jdf.queryExecution().toString()
     assert "EqualTo(field,currency)" in plan and "PushedFilters" in plan
+
+
+def test_tasks_follow_the_entries(spark, monkeypatch):
+    monkeypatch.setattr(audit_index, "TASK_ENTRIES", 10)
+    log = spark.range(40).selectExpr("id as log_id", "cast(null as string) as old_values", "concat('{\"a\": ', id, '}') as new_values")
+    index = audit_index.audit_value_index(log)
+    assert index.rdd.getNumPartitions() == 4 and index.count() == 40
