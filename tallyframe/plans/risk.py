@@ -91,7 +91,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def reversal_risk_model(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Pending transactions with their predicted probability of being reversed."""
-    # The join leaves all transactions of a busy sender, and all without one, in one partition, which every pass would read.
+    # The join leaves all transactions of a busy sender in one partition, which every pass would read.
     features = reversal_features(transactions, accounts, customers).repartition("transaction_id").cache()
     model = train_reversal_model(features)
     pending = features.filter(F.col("status") == "pending")

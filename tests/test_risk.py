@@ -56,14 +56,14 @@ def test_risk_scores_rank_later_reversals_first(spark, sf001, odd_dir):
     assert {r.risk for r in without.select("risk").distinct().collect()} == {0.5}
 
 
-def test_transactions_without_sender_are_spread(spark):
+def test_transactions_of_a_busy_sender_are_spread(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         tx = spark.range(200).selectExpr(
-            "id as transaction_id", "cast(null as long) as from_account_id", "id as to_account_id", "cast(id as decimal(18,2)) as amount_kzt", "'KZT' as currency",
+            "id as transaction_id", "cast(0 as long) as from_account_id", "id as to_account_id", "cast(id as decimal(18,2)) as amount_kzt", "'KZT' as currency",
             "'deposit' as type", "element_at(array('pending', 'completed', 'reversed'), cast(id % 3 as int) + 1) as status", "timestamp'2024-01-01' as created_at",
         )
         accounts = spark.range(1).selectExpr("id as account_id", "id as customer_id", "timestamp'2023-01-01' as opened_at")
