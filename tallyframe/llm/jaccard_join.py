@@ -37,6 +37,8 @@ from tallyframe.session import reliable_checkpoint
 #: Shingles that one task holds at a time while counting and while comparing.
 COUNT_BLOCK = 2_000_000
 TREE_BLOCK = 2_000_000
+#: Bytes of text for each shingle, about, by which the number of counting blocks is chosen.
+SHINGLE_BYTES = 6
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
@@ -59,23 +61,8 @@ def _digest(tokens: np.ndarray) -> bytes:
     return hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
 
 
-def _sets(n: int):
-    """Per document: number of distinct shingles and a digest of the set (null if empty)."""
-
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = [_distinct(s) for s in shingle_lists(part.column("text"), n)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
-                    ],
-                    ["doc_id", "n_shingles", "digest"],
-                )
-
-    return run
+#: What is known of a document before any comparison; the digest counts only if there are shingles.
+_DOCUMENT = np.dtype([("named", "?"), ("doc_id", "<i8"), ("n_shingles", "<i8"), ("digest", "V16")])
 
 
 _SENT = pa.schema(
@@ -88,9 +75,10 @@ _SENT = pa.schema(
         ("ids", pa.binary()),
         ("sizes", pa.binary()),
         ("held", pa.binary()),
+        ("documents", pa.binary()),  # every document of the part, copies and empty ones included
     ]
 )
-_SENT_SQL = "bucket int, part long, tokens binary, owners binary, weights binary, ids binary, sizes binary, held binary"
+_SENT_SQL = "bucket int, part long, tokens binary, owners binary, weights binary, ids binary, sizes binary, held binary, documents binary"
 
 
 #: Documents in a part, so that two bytes say which of them holds a token.
@@ -114,18 +102,17 @@ def _send(n: int, buckets: int):
         for batch in batches:
             for piece in _parts(batch):
                 first: dict[bytes, tuple[int, np.ndarray]] = {}
-                for doc, found in zip(piece.column("doc_id").to_pylist(), shingle_lists(piece.column("text"), n)):
-                    if doc is not None and len(found):
-                        tokens = _distinct(found)
-                        key = _digest(tokens)
-                        if key not in first or doc < first[key][0]:
-                            first[key] = (doc, tokens)
-                if not first:
-                    continue
+                documents = np.zeros(piece.num_rows, _DOCUMENT)
+                for i, (doc, found) in enumerate(zip(piece.column("doc_id").to_pylist(), shingle_lists(piece.column("text"), n))):
+                    tokens = _distinct(found)
+                    key = _digest(tokens)
+                    documents[i] = (doc is not None, doc or 0, len(tokens), key)
+                    if doc is not None and len(tokens) and (key not in first or doc < first[key][0]):
+                        first[key] = (doc, tokens)
                 part += 1
                 ids = np.array([d for d, _ in first.values()], np.int64)
                 sizes = np.array([len(t) for _, t in first.values()], np.int64)
-                tokens = np.concatenate([t for _, t in first.values()])
+                tokens = np.concatenate([np.zeros(0, np.uint64), *(t for _, t in first.values())])
                 owners = np.repeat(np.arange(len(ids), dtype=np.uint16), sizes)
                 order = np.argsort(tokens)
                 ranked = tokens[order]
@@ -145,8 +132,8 @@ def _send(n: int, buckets: int):
                 for k in np.flatnonzero(np.diff(cuts)).tolist():
                     own = order[cuts[k] : cuts[k + 1]]
                     ones = int(np.searchsorted(own, len(single)))
-                    rows.append((k, part, _pack(everything[own]), single_by[own[:ones]].tobytes(), weights[own[ones:] - len(single)].tobytes(), None, None, None))
-                rows.append((part % buckets, part, None, held_by.tobytes(), None, ids.tobytes(), sizes.tobytes(), _pack(held)))
+                    rows.append((k, part, _pack(everything[own]), single_by[own[:ones]].tobytes(), weights[own[ones:] - len(single)].tobytes(), None, None, None, None))
+                rows.append((part % buckets, part, None, held_by.tobytes(), None, ids.tobytes(), sizes.tobytes(), _pack(held), documents.tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SENT)], schema=_SENT)
 
     return run
@@ -184,14 +171,30 @@ def _count(table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(out, _SENT)
 
 
-_CANDIDATE = pa.schema(
-    [("doc_id", pa.int64()), ("size", pa.int64()), ("tokens", pa.binary()), ("near", pa.int64()), ("keys", pa.list_(pa.int64()))]
+_GATHERED = pa.schema(
+    [
+        ("doc_id", pa.int64()),
+        ("size", pa.int64()),
+        ("digest", pa.binary()),  # of every document that has shingles
+        ("tokens", pa.binary()),  # this and the next two of candidates only, which have rows of their own
+        ("near", pa.int64()),
+        ("keys", pa.list_(pa.int64())),
+    ]
 )
-_CANDIDATE_SQL = "doc_id long, size long, tokens binary, near long, keys array<long>"
+_GATHERED_SQL = "doc_id long, size long, digest binary, tokens binary, near long, keys array<long>"
+
+
+def _listed(documents: np.ndarray) -> pa.Table:
+    """One row for each document of a part, without anything to compare it by."""
+    n = len(documents)
+    digests = [d.tobytes() if size else None for d, size in zip(documents["digest"], documents["n_shingles"].tolist())]
+    ids = pa.array(documents["doc_id"], pa.int64(), mask=~documents["named"])
+    empty = [pa.nulls(n, _GATHERED.field(name).type) for name in ("tokens", "near", "keys")]
+    return pa.Table.from_arrays([ids, pa.array(documents["n_shingles"], pa.int64()), pa.array(digests, pa.binary()), *empty], schema=_GATHERED)
 
 
 def _gather(percent: int):
-    """Documents of a part that could link with another one, and the rare shingles to find it by.
+    """All documents of a part, then those that could link with another one and the rare shingles to find it by.
 
     Documents of the part that meet in such a shingle name the first of them
     as ``near``, and only that one carries their keys.
@@ -200,6 +203,7 @@ def _gather(percent: int):
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         about = next(r for r in rows if r["ids"] is not None)
+        listed = _listed(np.frombuffer(about["documents"], _DOCUMENT))
         ids, sizes = np.frombuffer(about["ids"], np.int64), np.frombuffer(about["sizes"], np.int64)
         tokens, owners, ranks, common, common_ranks = [], [], [], [], []
         for r in rows:
@@ -220,7 +224,7 @@ def _gather(percent: int):
             owners.append(np.frombuffer(about["owners"], np.uint16).astype(np.int64))
             ranks.append(rank[order][np.searchsorted(known[order], held)])
         if not tokens:
-            return _CANDIDATE.empty_table()
+            return listed
         tokens, owners, ranks = np.concatenate(tokens), np.concatenate(owners), np.concatenate(ranks)
         needed = -(-percent * sizes // 100)
         shared = np.bincount(owners, minlength=len(ids))
@@ -255,16 +259,18 @@ def _gather(percent: int):
         keys, roots = keys[fresh].view(np.int64), roots[fresh]
         cuts = np.searchsorted(roots, np.arange(len(ids) + 1))
         out = np.flatnonzero(able).tolist()
-        return pa.Table.from_arrays(
+        able_ones = pa.Table.from_arrays(
             [
                 pa.array(ids[out], pa.int64()),
                 pa.array(sizes[out], pa.int64()),
+                pa.nulls(len(out), pa.binary()),
                 pa.array([_pack(np.sort(tokens[starts[i] : starts[i + 1]])) for i in out], pa.binary()),
                 pa.array(ids[near[out]], pa.int64()),
                 pa.array([keys[cuts[i] : cuts[i + 1]] for i in out], pa.list_(pa.int64())),
             ],
-            schema=_CANDIDATE,
+            schema=_GATHERED,
         )
+        return pa.concat_tables([listed, able_ones])
 
     return run
 
@@ -302,17 +308,18 @@ def jaccard_components(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = reliable_checkpoint(texts.mapInArrow(_sets(shingle_words), "doc_id long, n_shingles long, digest binary"))
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // COUNT_BLOCK))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // (SHINGLE_BYTES * COUNT_BLOCK)))
 
     sent = texts.mapInArrow(_send(shingle_words, buckets), _SENT_SQL)
     answered = sent.groupBy("bucket").applyInArrow(_count, _SENT_SQL)
-    candidates = reliable_checkpoint(answered.groupBy("part").applyInArrow(_gather(percent), _CANDIDATE_SQL))
+    gathered = reliable_checkpoint(answered.groupBy("part").applyInArrow(_gather(percent), _GATHERED_SQL))
+    sets = gathered.filter("tokens is null").select("doc_id", F.col("size").alias("n_shingles"), "digest")
+    candidates = gathered.filter("tokens is not null").drop("digest")
 
     keys = candidates.select("doc_id", F.explode("keys").alias("key"))
     met = keys.select("doc_id", F.min("doc_id").over(Window.partitionBy("key")).alias("near"))
-    edges = candidates.select("doc_id", "near").unionByName(met).filter("doc_id != near").distinct()
+    edges = reliable_checkpoint(candidates.select("doc_id", "near").unionByName(met).filter("doc_id != near").distinct())
     clusters = connected_components(edges, "doc_id", "near")
     roots = _roots(candidates, clusters, percent)
 

@@ -6,15 +6,24 @@ dual traversal walks pairs of nodes from the root and drops a pair when its
 size ranges are too far apart, when the largest overlap its bitmaps allow is
 below what the threshold needs, or when both nodes already lie in one
 component.  Sets that remain side by side are compared exactly.
+
+In a large group of near copies all sets share most tokens, which bitmaps tell
+apart slowly.  There the tokens that most sets hold serve as a landmark: sets
+whose distances from it differ too much cannot be linked, and the set nearest
+to it is held against all others first, which links most of the group at once.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 WORDS = 64  # 4096-bit bitmaps
 FANOUT = 16
-CHUNK = 1 << 12  # node pairs weighed at once
+CHUNK = 1 << 14  # node pairs weighed at once
+LARGE = 64  # sets from which a landmark pays
+FREQUENT = 1024  # tokens with a bit of their own, at most
 
 
 def bitmap(tokens: np.ndarray) -> np.ndarray:
@@ -59,9 +68,40 @@ class Components:
             self.parent = up
 
 
-def _levels(maps, sizes, hidden):
-    """Per level, leaves first: OR-ed bitmaps, smallest and largest size, hidden tokens."""
-    level = (maps, sizes, sizes, hidden)
+class Landmark(NamedTuple):
+    """Where sets lie around the tokens that most of them hold."""
+
+    distance: np.ndarray  # tokens in which each set differs from the landmark
+    near: np.ndarray  # sets linked with the one nearest to the landmark, that one included
+    bits: np.ndarray  # bitmap of the frequent tokens, free of collisions
+    others: np.ndarray  # how many tokens of each set are not frequent
+
+
+def landmark(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> Landmark:
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    most = 2 * holders > n
+    distance = sizes + np.count_nonzero(most) - 2 * np.bincount(owner[most[token]], minlength=n)
+    center = int(np.argmin(distance))
+    held = np.zeros(len(holders), bool)
+    held[token[owner == center]] = True
+    common = np.bincount(owner[held[token]], minlength=n)
+    near = (common > 0) & (100 * common >= percent * (sizes + sizes[center] - common))
+    frequent = np.flatnonzero(16 * holders > n)
+    frequent = frequent[np.argsort(-holders[frequent], kind="stable")[:FREQUENT]]
+    column = np.full(len(holders), -1)
+    column[frequent] = np.arange(len(frequent))
+    column = column[token]
+    own = column >= 0
+    bits = np.zeros((n, -(-max(1, len(frequent)) // 64) * 64), bool)
+    bits[owner[own], column[own]] = True
+    return Landmark(distance, np.flatnonzero(near), np.packbits(bits, axis=1).view(np.uint64), np.bincount(owner[~own], minlength=n))
+
+
+def _levels(maps, sizes, hidden, distance):
+    """Per level, leaves first: OR-ed bitmaps, smallest and largest size, hidden tokens, smallest and largest distance."""
+    level = (maps, sizes, sizes, hidden, distance, distance)
     out = [level]
     while len(level[0]) > 1:
         cut = np.arange(0, len(level[0]), FANOUT)
@@ -70,6 +110,8 @@ def _levels(maps, sizes, hidden):
             np.minimum.reduceat(level[1], cut),
             np.maximum.reduceat(level[2], cut),
             np.maximum.reduceat(level[3], cut),
+            np.minimum.reduceat(level[4], cut),
+            np.maximum.reduceat(level[5], cut),
         )
         out.append(level)
     return out
@@ -95,23 +137,39 @@ def link_sets(sets: list[np.ndarray], sizes: np.ndarray, percent: int, labels: n
     found = Components(np.arange(n) if labels is None else labels)
     if n < 2:
         return found.labels()
+    sizes = np.asarray(sizes, np.int64)
+    around = landmark(sets, sizes, percent) if n >= LARGE else None
+    distance = around.distance if around else np.zeros(n, np.int64)
+    if around:
+        for i in around.near[1:].tolist():
+            found.join(int(around.near[0]), i)
     maps = np.stack([bitmap(s) for s in sets])
     hidden = np.array([len(s) for s in sets]) - np.bitwise_count(maps).sum(axis=1)
-    order = np.lexsort((sizes, [int(s[0] >> np.uint64(1)) if len(s) else 0 for s in sets], found.labels()))
-    tree = _levels(maps[order], np.asarray(sizes, np.int64)[order], hidden[order])
-    common = _common_labels(found.labels()[order])
+    labels = found.labels()
+    alone = np.bincount(labels, minlength=n)[labels] == 1
+    order = np.lexsort((sizes, [int(s[0] >> np.uint64(1)) if len(s) else 0 for s in sets], distance, np.where(alone, n, labels)))
+    tree = _levels(maps[order], sizes[order], hidden[order], distance[order])
+    if around:
+        bits_of_frequent, others = around.bits[order], around.others[order]
+    common = _common_labels(labels[order])
     stack = [(len(tree) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while stack:
         depth, a, b = stack.pop()
-        bits, small, large, lost = tree[depth]
+        bits, small, large, lost, close, far = tree[depth]
+        if len(a) > CHUNK:  # what waits is weighed once only, when its turn comes
+            stack.append((depth, a[CHUNK:], b[CHUNK:]))
+            a, b = a[:CHUNK], b[:CHUNK]
         label = common[depth]
         keep = (label[a] < 0) | (label[a] != label[b])
         a, b = a[keep], b[keep]
-        if len(a) > CHUNK:
-            stack.append((depth, a[CHUNK:], b[CHUNK:]))
-            a, b = a[:CHUNK], b[:CHUNK]
         keep = (100 * large[a] >= percent * small[b]) & (100 * large[b] >= percent * small[a])
+        # Linked sets differ in few tokens, so their distances from any third set are alike.
+        keep &= (100 + percent) * np.maximum(close[a] - far[b], close[b] - far[a]) <= (100 - percent) * (large[a] + large[b])
         a, b = a[keep], b[keep]
+        if around and not depth:
+            overlap = np.bitwise_count(bits_of_frequent[a] & bits_of_frequent[b]).sum(axis=1, dtype=np.int64) + np.minimum(others[a], others[b])
+            keep = (100 + percent) * overlap >= percent * (small[a] + small[b])
+            a, b = a[keep], b[keep]
         overlap = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(lost[a], lost[b])
         keep = (100 + percent) * overlap >= percent * (small[a] + small[b])
         a, b = a[keep], b[keep]

@@ -41,3 +41,17 @@ def test_components_equal_every_pair(monkeypatch, seed):
 def test_few_sets():
     assert link_sets([np.array([1, 2], np.uint64)], np.array([2]), 75).tolist() == [0]
     assert link_sets([np.array([1, 2], np.uint64)] * 2, np.array([2, 2]), 75).tolist() == [0, 0]
+
+
+def test_a_large_group_of_near_copies_takes_few_comparisons(monkeypatch):
+    rng = np.random.default_rng(7)
+    base = rng.integers(0, 1 << 48, 300, dtype=np.uint64)
+    sets = []
+    for edits in rng.choice([1, 5, 20, 40, 60, 90], 400):  # made-up copies of one text, from hardly to heavily edited
+        copy = base.copy()
+        copy[rng.choice(300, edits, replace=False)] = rng.integers(0, 1 << 48, edits, dtype=np.uint64)
+        sets.append(np.unique(copy))
+    compared = []
+    monkeypatch.setattr(signature_tree, "linked", lambda *a, exact=signature_tree.linked: compared.append(1) or exact(*a))
+    assert link_sets(sets, np.array([len(s) for s in sets]), 75).tolist() == every_pair(sets, 75)
+    assert len(compared) < len(sets) / 4
