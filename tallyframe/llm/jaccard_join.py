@@ -366,7 +366,9 @@ def _roots(candidates: DataFrame, clusters: DataFrame, percent: int) -> DataFram
         .withColumn("a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     pairs = every.select(columns).unionByName(across.filter(F.col("a") != own).select(columns))
-    met = pairs.groupBy("cluster", "a", "b").applyInArrow(_join_block(percent), "cluster long, doc_id long, root long")
+    # These few bytes take long to compare, so Spark must not merge them into fewer tasks.
+    spread = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cluster", "a", "b")
+    met = spread.groupBy("cluster", "a", "b").applyInArrow(_join_block(percent), "cluster long, doc_id long, root long")
     links = met.join(roots.select("doc_id", F.col("root").alias("was")), "doc_id").select("was", F.col("root").alias("via")).filter("was != via").distinct()
-    final = connected_components(links, "was", "via").withColumnRenamed("node", "root")
+    final = connected_components(reliable_checkpoint(links), "was", "via").withColumnRenamed("node", "root")
     return roots.select("doc_id", "root").join(final, "root", "left").select("doc_id", F.coalesce("component", "root").alias("root"))
